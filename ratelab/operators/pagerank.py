@@ -17,9 +17,10 @@ Execution plan
 * Parallel edges collapse to one weighted edge ``w = multiplicity/outdeg``.
 * A source with very many out-edges would put all of them in one task.
   Its edges are split into ``nsalt`` slices by a hash of the destination;
-  its delta is sent once per slice.  The edge table is partitioned by
-  ``(src, salt)`` and checkpointed once, so each round shuffles only the
-  active deltas, never the edges.
+  its delta is sent once per slice.  The table of such sources has at most
+  ``edges / slice_edges`` rows and is broadcast only after a size check.
+  The edge table is partitioned by ``(src, salt)`` and checkpointed once,
+  so each round shuffles only the active deltas, never the edges.
 * Each round joins the active deltas to the edges, sums messages per
   destination (map-side partial sums absorb a popular destination) and
   checkpoints the new deltas, so lineage stays one round deep.
@@ -34,30 +35,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.graph import graph_vertices
-from ratelab.session import cut_lineage
+from ratelab.operators.profiles import broadcast_if_small
+from ratelab.session import cut_lineage, cut_lineage_by_key
 
 # Out-edges per slice of a hot source vertex.
 DEFAULT_SLICE_EDGES = 1 << 16
 
 
 def _weighted_edges(edges: DataFrame, slice_edges: int):
+    """Weighted, sliced edges plus the table of sliced (hot) sources.
+
+    ``heavy`` has one row per source with more than ``slice_edges`` distinct
+    out-neighbours, so it holds at most ``edges / slice_edges`` rows.
+    """
     mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = mult.groupBy("src").agg(
         F.sum("m").alias("outdeg"),
-        F.count(F.lit(1)).alias("fanout"))
-    out = out.withColumn(
-        "nsalt", F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(slice_edges))).cast("int"))
-    verts = graph_vertices(edges).withColumnRenamed("user_id", "id")
-    verts = (verts.join(out.select(F.col("src").alias("id"), "nsalt"), "id", "left")
-             .select("id", F.coalesce("nsalt", F.lit(1)).alias("nsalt")))
-    w = (mult.join(out.select("src", "outdeg", "nsalt"), "src")
-         .join(verts.select(F.col("id").alias("dst"), F.col("nsalt").alias("dst_nsalt")), "dst")
-         .select("src", "dst",
-                 (F.col("m") / F.col("outdeg")).alias("w"),
-                 F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt"),
-                 "dst_nsalt"))
-    w = w.repartition("src", "salt")
-    return w, verts
+        F.ceil(F.count(F.lit(1)) / F.lit(slice_edges)).cast("int").alias("nsalt"))
+    w = mult.join(out, "src").select(
+        "src", "dst", (F.col("m") / F.col("outdeg")).alias("w"),
+        F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt"))
+    heavy = out.where(F.col("nsalt") > 1).select(F.col("src").alias("id"), "nsalt")
+    return w, heavy
 
 
 def pagerank(edges: DataFrame, tol: float = 0.01, reset: float = 0.15,
@@ -70,24 +69,25 @@ def pagerank(edges: DataFrame, tol: float = 0.01, reset: float = 0.15,
         raise ValueError("tol must be positive")
     if not 0 < reset <= 1:
         raise ValueError("reset must be in (0, 1]")
-    e = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
-    w_edges, verts = _weighted_edges(e, slice_edges)
-    w_edges = cut_lineage(w_edges)
-    deltas = cut_lineage(verts.select("id", F.lit(float(reset)).alias("delta"), "nsalt"))
-    parts = [deltas.select("id", "delta")]
+    e = cut_lineage(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")))
+    w_edges, heavy = _weighted_edges(e, slice_edges)
+    w_edges = cut_lineage_by_key(w_edges, "src", "salt")
+    heavy = broadcast_if_small(cut_lineage(heavy))
+    deltas = cut_lineage(graph_vertices(e).select(
+        F.col("user_id").alias("id"), F.lit(float(reset)).alias("delta")))
+    parts = [deltas]
     while True:
         active = deltas.where(F.col("delta") > F.lit(tol))
         if active.isEmpty():
             break
-        sent = active.select(
+        sliced = active.join(heavy, "id", "left").select(
             F.col("id").alias("src"), "delta",
-            F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
-        msgs = sent.join(w_edges, ["src", "salt"])
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("nsalt"), F.lit(1)) - 1)).alias("salt"))
+        msgs = sliced.join(w_edges, ["src", "salt"])
         deltas = msgs.groupBy(F.col("dst").alias("id")).agg(
-            (F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"),
-            F.max("dst_nsalt").alias("nsalt"))
+            (F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"))
         deltas = cut_lineage(deltas)
-        parts.append(deltas.select("id", "delta"))
+        parts.append(deltas)
     stacked = reduce(DataFrame.unionAll, parts)
     ranks = stacked.groupBy(F.col("id").alias("user_id")).agg(F.sum("delta").alias("pagerank"))
     if normalize:

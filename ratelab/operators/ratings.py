@@ -29,13 +29,14 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 def latest_per_pair(events: DataFrame) -> DataFrame:
     """The latest event per (rater, rated) pair, nulls kept as tombstones.
 
-    ``max`` over the struct ``(rated_at, rating_id, rating)`` orders by time,
-    then by the larger id, in one aggregation with a map-side partial step.
+    ``max_by`` ordered by ``(rated_at, rating_id)`` picks the latest event,
+    ties to the larger id, in one aggregation with a map-side partial step.
     Redelivered copies need no separate pass: identical rows give the same
     maximum.  A hot pair is collapsed on the map side before the shuffle.
     """
     latest = events.groupBy("from_user_id", "to_user_id").agg(
-        F.max(F.struct("rated_at", "rating_id", "rating")).alias("latest"))
+        F.max_by(F.struct("rated_at", "rating_id", "rating"),
+                 F.struct("rated_at", "rating_id")).alias("latest"))
     return latest.select(
         "from_user_id", "to_user_id",
         F.col("latest.rating").alias("rating"),

@@ -81,3 +81,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage_by_key(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``keys``, materialise it and drop its lineage.
+
+    The checkpoint remembers the partitioning, so later joins on ``keys``
+    shuffle only the other side.  An adaptive plan reports its partitioning
+    as unknown, so this one step is planned with adaptive execution off
+    (restored afterwards); it affects only queries planned meanwhile in
+    this session.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return cut_lineage(df.repartition(n, *keys))
+    finally:
+        spark.conf.set(key, previous)

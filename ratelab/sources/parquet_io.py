@@ -10,6 +10,9 @@ from ratelab.functions.dates import utc_date
 
 def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write Parquet to a folder that must not exist yet."""
+    if partition_by:
+        # Adaptive execution sizes the write tasks per partition value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
