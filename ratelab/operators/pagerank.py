@@ -108,3 +108,14 @@ def ranks_with_names(ranks: DataFrame, profiles: DataFrame) -> DataFrame:
     """Inner join of ranks with profile names; repeated profiles repeat rows."""
     return ranks.join(profiles.select("user_id", "name"), "user_id", "inner").select(
         "user_id", "pagerank", "name")
+
+
+def top_ranked_users(ranks: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest ranks after the name join, so unnamed vertices take no slot.
+
+    Ties (ranks equal to 9 decimals) go to the smaller id, then the name,
+    nulls first.
+    """
+    named = ranks_with_names(ranks, users)
+    return named.orderBy(F.desc(F.round("pagerank", 9)), F.asc("user_id"),
+                         F.asc_nulls_first("name")).limit(k)

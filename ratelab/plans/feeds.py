@@ -259,3 +259,26 @@ SELECT 'log' AS source, from_user_id, to_user_id, rating FROM log
 UNION ALL SELECT 'csv', from_user_id, to_user_id, rating FROM c WHERE ok = 1 AND t <> ''
 UNION ALL SELECT 'json', CAST(CAST(fj AS VARCHAR) AS BIGINT), CAST(CAST(tj AS VARCHAR) AS BIGINT),
                  CAST(CAST(rj AS VARCHAR) AS INTEGER) FROM v WHERE ok""")
+
+
+def scan_export_files(spark: SparkSession, base_dir: str,
+                      work_dir: str | None = None) -> DataFrame:
+    """The CSV export lines written back out as gzip text files, one folder per
+    export file, and read with the delimited-file reader.
+
+    Malformed lines are dropped by the reader, so the result holds the same
+    typed ratings as the line parser, one row per valid line.  A large
+    export may be written as several part files of its folder.
+    """
+    from ratelab.sources.files import scan_ratings
+    work = work_dir or scratch_dir(spark, "export-files")
+    lines = _lines(spark, base_dir)
+    (lines.hint("rebalance", "file_name")
+     .select(F.regexp_replace("file_name", r"[^A-Za-z0-9_.-]", "_").alias("export"),
+             F.regexp_replace("line", r"\r\z", "").alias("value"))
+     .write.mode("errorifexists").partitionBy("export").option("compression", "gzip").text(f"{work}/exports"))
+    return scan_ratings(spark, f"{work}/exports", on_error="drop")
+
+
+SCAN_EXPORT_FILES_SQL = with_ctes(LINES_CTE, """
+SELECT from_user_id, to_user_id, rating FROM c WHERE ok = 1 AND t <> ''""")
