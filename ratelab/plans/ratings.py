@@ -183,10 +183,14 @@ def predictions_with_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_stand_in(cur: DataFrame) -> DataFrame:
-    from ratelab.operators.recommend import predictions_with_actuals as join_actuals
+    """Each current pair with its rating and the stand-in prediction.
+
+    The stand-in for a pair depends only on its rated user, and current
+    pairs are unique, so joining each pair with its rated user's mean is the
+    pair join itself: one shuffle by rated user instead of two.
+    """
     means = cur.groupBy("to_user_id").agg(F.avg("rating").alias("prediction"))
-    preds = cur.select("from_user_id", "to_user_id").join(means, "to_user_id")
-    return join_actuals(cur, preds)
+    return cur.join(means, "to_user_id").select("from_user_id", "to_user_id", "rating", "prediction")
 
 
 PREDICTIONS_WITH_ACTUALS_SQL = with_ctes(CURRENT_CTE, """
