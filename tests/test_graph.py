@@ -96,3 +96,21 @@ def test_vertices_degrees_mutual_and_one_way(spark):
     assert rows(G.mutual_pairs(df)) == [(1, 2)]
     links = edges_df(spark, [(1, 2), (2, 1), (1, 3), (1, 3), (5, 5), (4, 1)])
     assert rows(G.one_way_links(links)) == [(1, 3), (4, 1)]
+
+
+def test_normalized_ranks_match_bundled_graphx(spark, workdir):
+    """GraphX (shipped with Spark) rescales ranks to the vertex count."""
+    from ratelab.sources.edge_list import write_edge_list
+    rng = random.Random(1)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(500)]
+    df = edges_df(spark, edges)
+    write_edge_list(df, f"{workdir}/e")
+    jvm = spark.sparkContext._jvm
+    level = jvm.org.apache.spark.storage.StorageLevel.MEMORY_ONLY()
+    graph = jvm.org.apache.spark.graphx.GraphLoader.edgeListFile(
+        spark.sparkContext._jsc.sc(), f"{workdir}/e", False, 4, level, level)
+    pairs = graph.ops().pageRank(0.01, 0.15).vertices().toJavaRDD().collect()
+    reference = {int(t._1()): float(t._2()) for t in pairs}
+    mine = dict(tuple(r) for r in PR.pagerank(df, normalize=True).collect())
+    assert set(mine) == set(reference)
+    assert max(abs(mine[v] - reference[v]) for v in reference) < 1e-9
