@@ -24,5 +24,8 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     text = text.select(F.regexp_replace("line", r"\A\s+|\s+\z", "").alias("line"))
     kept = text.where((F.col("line") != "") & ~F.col("line").startswith("#"))
     fields = F.split(F.col("line"), r"\s+")
-    return kept.select(F.get(fields, 0).cast("long").alias("src"),
-                       F.get(fields, 1).cast("long").alias("dst"))
+    ids = [F.when(F.get(fields, i).rlike(r"\A-?[0-9]+\z"), F.get(fields, i).try_cast("long"))
+           for i in (0, 1)]
+    bad = F.raise_error(F.concat(F.lit("malformed edge line: "), F.col("line")))
+    checked = [F.coalesce(x, bad.cast("long")) for x in ids]
+    return kept.select(checked[0].alias("src"), checked[1].alias("dst"))

@@ -158,3 +158,10 @@ def test_parquet_and_edge_list_round_trips(spark, workdir):
     assert rows(parquet_io.read_back(spark, f"{workdir}/p")) == rows(df)
     with pytest.raises(Exception):
         parquet_io.write_new(df, f"{workdir}/p")
+
+
+def test_malformed_edge_line_fails(spark, workdir):
+    with open(f"{workdir}/bad.txt", "w") as f:
+        f.write("1 2\n3\n")
+    with pytest.raises(Exception, match="malformed edge line"):
+        edge_list.read_edge_list(spark, f"{workdir}/bad.txt").collect()
