@@ -59,6 +59,20 @@ def _weighted_edges(edges: DataFrame, slice_edges: int):
     return w, heavy
 
 
+# Edges per partition of the weighted edge table.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def _edge_partitions(edges: DataFrame) -> int:
+    """At least one partition per core, one per million edges beyond that,
+    never more than the session's shuffle partitions."""
+    spark = edges.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    by_size = -(-edges.count() // EDGES_PER_PARTITION)
+    return max(1, min(cap, max(cores, by_size)))
+
+
 def pagerank(edges: DataFrame, tol: float = 0.01, reset: float = 0.15,
              normalize: bool = False, slice_edges: int = DEFAULT_SLICE_EDGES) -> DataFrame:
     """PageRank of every vertex of ``edges(src, dst)``: ``(user_id, pagerank)``.
@@ -71,7 +85,7 @@ def pagerank(edges: DataFrame, tol: float = 0.01, reset: float = 0.15,
         raise ValueError("reset must be in (0, 1]")
     e = cut_lineage(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")))
     w_edges, heavy = _weighted_edges(e, slice_edges)
-    w_edges = cut_lineage_by_key(w_edges, "src", "salt")
+    w_edges = cut_lineage_by_key(w_edges, "src", "salt", partitions=_edge_partitions(e))
     heavy = broadcast_if_small(cut_lineage(heavy))
     deltas = cut_lineage(graph_vertices(e).select(
         F.col("user_id").alias("id"), F.lit(float(reset)).alias("delta")))
