@@ -165,3 +165,15 @@ def test_malformed_edge_line_fails(spark, workdir):
         f.write("1 2\n3\n")
     with pytest.raises(Exception, match="malformed edge line"):
         edge_list.read_edge_list(spark, f"{workdir}/bad.txt").collect()
+
+
+def test_scan_json_and_preview(spark, workdir):
+    path = os.path.join(workdir, "m.json")
+    with open(path, "w") as f:
+        f.write('{"fromUserId":3,"toUserId":1,"rating":9}\n{"fromUserId":1,"toUserId":2,"rating":4.5}\n')
+    df = files.scan_json(spark, path)
+    assert sorted(df.columns) == ["fromUserId", "rating", "toUserId"]
+    assert dict(df.dtypes)["rating"] == "double"
+    top = files.preview(df, 1, order_by=["fromUserId"]).collect()
+    assert [(r.fromUserId, r.toUserId) for r in top] == [(1, 2)]
+    assert files.preview(df, 5).count() == 2
