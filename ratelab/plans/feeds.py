@@ -48,9 +48,20 @@ c AS (
   FROM p)"""
 
 
-def scan_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """CSV export lines read into typed ratings, with file and line."""
-    return feeds.scan_rating_lines(_lines(spark, base_dir))
+def scan_rating_lines(spark: SparkSession, base_dir: str,
+                      work_dir: str | None = None) -> DataFrame:
+    """CSV export lines read into typed ratings, with file and line.
+
+    One parse pass stores the typed ratings and, apart from them, the
+    quarantine of lines that are not ratings; the stored ratings are
+    returned.
+    """
+    work = work_dir or scratch_dir(spark, "scan-lines")
+    classified = feeds.classify_lines(_lines(spark, base_dir)).where(F.col("status") != "empty")
+    accepted, _ = _split_store(
+        classified.select("file_name", "line_no", "line", "status", "from_user_id", "to_user_id", "rating"),
+        work, "status", "valid")
+    return spark.read.parquet(accepted).select("file_name", "line_no", "from_user_id", "to_user_id", "rating")
 
 
 SCAN_RATING_LINES_SQL = with_ctes(LINES_CTE, """
@@ -142,9 +153,17 @@ v AS (
   FROM s)"""
 
 
-def scan_rating_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """JSON messages read into typed ratings, both id namings accepted."""
-    return feeds.scan_rating_json(_messages(spark, base_dir))
+def scan_rating_json(spark: SparkSession, base_dir: str,
+                     work_dir: str | None = None) -> DataFrame:
+    """JSON messages read into typed ratings, both id namings accepted.
+
+    One parse pass stores the typed ratings and, apart from them, the
+    quarantine of messages that are not ratings; the stored ratings are
+    returned.
+    """
+    work = work_dir or scratch_dir(spark, "scan-json")
+    accepted, _ = _split_store(feeds.classify_messages(_messages(spark, base_dir)), work, "valid", True)
+    return spark.read.parquet(accepted).select("msg_id", "received_at", "from_user_id", "to_user_id", "rating")
 
 
 SCAN_RATING_JSON_SQL = with_ctes(MESSAGES_CTE, """
