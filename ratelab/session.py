@@ -89,16 +89,18 @@ def cut_lineage_by_key(df: DataFrame, *keys: str, partitions: int | None = None)
 
     The checkpoint remembers the partitioning, so later joins on ``keys``
     shuffle only the other side.  An adaptive plan reports its partitioning
-    as unknown, so this one step is planned with adaptive execution off
-    (restored afterwards); it affects only queries planned meanwhile in
-    this session.
+    as unknown, so the final repartition is planned with adaptive execution
+    off (restored afterwards; it affects only queries planned meanwhile in
+    this session).  ``df`` itself is materialised first with the session's
+    settings, so its own aggregations keep adaptive sizing.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = cut_lineage(df)
     key = "spark.sql.adaptive.enabled"
     previous = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        return cut_lineage(df.repartition(n, *keys))
+        return cut_lineage(staged.repartition(n, *keys))
     finally:
         spark.conf.set(key, previous)

@@ -46,3 +46,21 @@ def test_current_ratings_combine_on_the_map_side(spark, base):
     # A partial aggregate before the shuffle and a final one after it.
     assert text.count("SortAggregate") + text.count("HashAggregate") >= 2
     assert "Exchange hashpartitioning(from_user_id" in text
+
+
+def test_partitioned_checkpoint_spares_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from ratelab.session import cut_lineage_by_key
+    big = spark.range(0, 5000).select((F.col("id") % 97).alias("src"), (F.col("id") % 3).alias("salt"),
+                                      F.col("id").alias("v"))
+    kept = cut_lineage_by_key(big.groupBy("src", "salt").agg(F.sum("v").alias("v")), "src", "salt",
+                              partitions=6)
+    other = spark.range(0, 100).select(F.col("id").alias("src"), (F.col("id") % 3).alias("salt"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(other.join(kept, ["src", "salt"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert text.count("Exchange hashpartitioning") == 1
