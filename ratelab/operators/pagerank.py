@@ -35,8 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.graph import graph_vertices
-from ratelab.operators.profiles import broadcast_if_small
-from ratelab.session import cut_lineage, cut_lineage_by_key
+from ratelab.session import broadcast_if_small, cut_lineage, cut_lineage_by_key
 
 # Out-edges per slice of a hot source vertex.
 DEFAULT_SLICE_EDGES = 1 << 16

@@ -7,22 +7,11 @@ from pyspark.sql import functions as F
 
 from ratelab.functions.text import GENDER_CODES, clean_gender, norm_team_name
 from ratelab.operators.ratings import is_accept
+from ratelab.session import broadcast_if_small
 
 # League of each favourite-team column of profile_interests.
 LEAGUE_COLUMNS = (("nba", "nba_team"), ("mlb", "mlb_team"), ("nfl", "nfl_team"))
 
-# A reference table is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Costs one count of ``df``; meant for reference tables, not facts.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def users_with_gender(profiles: DataFrame, genders: DataFrame) -> DataFrame:
     """Inner join of names and gender codes on user_id; values unchanged."""
     return profiles.select("user_id", "name").join(

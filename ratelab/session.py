@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins at
 # run time (broadcasting a side only once its real size is known), splits
@@ -104,3 +105,17 @@ def cut_lineage_by_key(df: DataFrame, *keys: str, partitions: int | None = None)
         return cut_lineage(staged.repartition(n, *keys))
     finally:
         spark.conf.set(key, previous)
+
+
+# A table is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
+
+    Costs one bounded count of ``df``; meant for reference tables and
+    other sides whose size is not known in advance.  Larger tables are
+    returned unmarked and joined by shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
