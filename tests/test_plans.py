@@ -64,3 +64,14 @@ def test_partitioned_checkpoint_spares_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_no_job_plans_a_cross_product(spark, base):
+    from ratelab.__main__ import jobs
+    for name, job in sorted(jobs().items()):
+        if name.startswith("stream_"):
+            continue
+        text = plan_text(job(spark, base))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+        if name != "approx_top_rated_users":
+            assert "PythonMapInArrow" not in text and "EvalPython" not in text, name
