@@ -22,14 +22,14 @@ BLOCK_DOCUMENTS = 1000
 KEYS_SCHEMA = "bucket long, block long, keys binary, documents binary"
 
 
-def in_blocks(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and a hash ``block``, and the number of blocks.
+def in_blocks(docs: DataFrame, *more: str, block_documents: int | None = None) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text``, ``more`` columns and a hash ``block``, and the number of blocks.
 
     The number grows with the table, so blocks keep their size.
     """
-    count = max(16, -(-docs.count() // block_documents))
+    count = max(16, -(-docs.count() // (block_documents or BLOCK_DOCUMENTS)))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-    return docs.select("doc_id", "text", block.alias("block")), count
+    return docs.select("doc_id", "text", *more, block.alias("block")), count
 
 
 def to_buckets(block: int, keys: np.ndarray, documents: np.ndarray | None, buckets: int) -> pa.Table:
