@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelab.llm import blocks
@@ -31,9 +31,11 @@ PERCENT = 85
 ORDERS = 3
 # Shingles that come last in every order: the most frequent, this many at most.
 FREQUENT_SHINGLES = 262_144
-FREQUENT_FROM = 30
-# Texts compared in one task.
+FREQUENT_FROM = 20
+# Texts in one part of a cluster, and how many of its most typical texts every
+# part holds besides.
 CLUSTER_TEXTS = 300
+CORE_TEXTS = 50
 
 
 def shingle_sets(texts: pa.ChunkedArray | pa.Array, length: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -58,15 +60,21 @@ def _ordered(shingles: np.ndarray, frequent: np.ndarray, order: int) -> np.ndarr
     return shingles[np.lexsort((rank, blocks.is_in(shingles, frequent)))]
 
 
-def frequent_shingles(docs: DataFrame, percent: int, buckets: int) -> np.ndarray:
-    """The most frequent of the shingles that stand first in hash order, sorted."""
+def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
+    """The most frequent shingles, sorted by name.
+
+    Each slice of documents reports the shingles that several of its texts
+    hold, which any shingle does in some slice once it is frequent enough.
+    Orders stay valid whatever is found here; it only makes groups smaller.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, blocks.BLOCK_DOCUMENTS):
                 sets = shingle_sets(batch.column("text").slice(low, blocks.BLOCK_DOCUMENTS))
-                heads = [x[:_first(len(x), percent) * 4 // 3] for x in sets]
-                names, counts = np.unique(np.concatenate(heads), return_counts=True)
-                yield from blocks.to_buckets(0, names, counts.astype(np.int64), buckets).to_batches()
+                names, counts = np.unique(np.concatenate(list(sets)), return_counts=True)
+                several = counts > 1
+                yield from blocks.to_buckets(
+                    0, names[several], counts[several].astype(np.int64), buckets).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
         names = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
@@ -99,7 +107,7 @@ def described_texts(docs: DataFrame, percent: int) -> DataFrame:
     their first shingles under every order and the whole set.
     """
     texts, count = blocks.in_blocks(docs)
-    known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, percent, count))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count))
 
     def heads(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
         sets = list(shingle_sets(table["text"]))
@@ -225,11 +233,16 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.max(F.struct("votes", -F.col("hub"), "hub")).alias("best"), F.min("rarity").alias("rarity"))
     member = member.select("text_key", "rarity", F.col("best.hub").alias("hub"))
     sizes = member.groupBy("hub").agg(F.ceil(F.count("*") / CLUSTER_TEXTS).alias("parts"))
-    dealt = member.join(sizes, "hub")
-    own = dealt.filter("text_key != hub").select("text_key", "rarity", "hub", F.pmod(F.xxhash64("text_key"), "parts").alias("part"))
-    # Every part of a cluster holds the hub.
-    hub_rows = sizes.select(F.col("hub").alias("text_key"), F.lit(-1.0).alias("rarity"), "hub",
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    # Texts with the fewest rare shingles link to most others.
+    typical = Window.partitionBy("hub").orderBy("rarity", "text_key")
+    core = (member.withColumn("place", F.row_number().over(typical)).filter(F.col("place") <= CORE_TEXTS)
+            .select("text_key", F.lit(True).alias("core")))
+    dealt = cut_lineage(member.join(sizes, "hub").join(core, "text_key", "left").select(
+        "text_key", "rarity", "hub", "parts", F.coalesce("core", F.lit(False)).alias("core"),
+        F.pmod(F.xxhash64("text_key"), "parts").alias("part")))
+    own = dealt.filter("not core").select("text_key", "rarity", "hub", "part")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    hub_rows = dealt.filter("core").select("text_key", "rarity", "hub", everywhere)
     clusters = cut_lineage(own.union(hub_rows))
     links = cut_lineage(
         clusters.join(texts.select("text_key", "others", "shingles"), "text_key").groupBy("hub", "part")
@@ -238,13 +251,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     placed = (first.join(hubs.select("shingle"), "shingle", "left_semi")
               .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-              .join(own.select("text_key", "hub", "part"), "text_key", "left")
+              .join(dealt.select("text_key", "hub", "part", "core"), "text_key", "left")
               .withColumn("root", F.coalesce("root", "text_key")))
     placed = cut_lineage(placed)
     left, right = placed.alias("l"), placed.alias("r")
+    met = F.coalesce((F.col("l.hub") == F.col("r.hub"))
+                     & (F.col("l.core") | F.col("r.core") | (F.col("l.part") == F.col("r.part"))), F.lit(False))
     rest = (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.text_key") < F.col("r.text_key"))
                       & (F.col("l.root") != F.col("r.root"))
-                      & ~F.coalesce((F.col("l.hub") == F.col("r.hub")) & (F.col("l.part") == F.col("r.part")), F.lit(False))
+                      & ~met
                       & _reach(F.col("l.size"), F.col("r.size"), F.col("l.place"), F.col("r.place"), percent))
             .select(F.col("l.text_key").alias("a"), F.col("r.text_key").alias("b")).distinct())
     orders = texts.select("text_key", "others")
