@@ -100,43 +100,65 @@ def _text_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]) + U64(len(shingles)))[0].astype(np.int64))
 
 
+def _heads(sets: list[np.ndarray], frequent: np.ndarray, percent: int, order: int = 0) -> list[np.ndarray]:
+    return [_ordered(x, frequent, order)[:_first(len(x), percent)] for x in sets]
+
+
+def _listed(heads: list[np.ndarray], chosen: list[np.ndarray]) -> pa.Array:
+    """Chosen places of each head as a column of (shingle, place) lists."""
+    return pa.array([[{"shingle": s, "place": p} for s, p in zip(head[at].view(np.int64).tolist(), at.tolist())]
+                     for head, at in zip(heads, chosen)],
+                    pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())])))
+
+
 def described_texts(docs: DataFrame, percent: int) -> DataFrame:
     """One row per document with the key and size of its shingle set.
 
-    Only texts that share a first shingle with another document also carry
-    their first shingles under every order and the whole set.
+    Only texts that may be similar to another one, by the places and sizes at
+    a common first shingle, also carry their first shingles and the whole set.
     """
     texts, count = blocks.in_blocks(docs)
     known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count))
 
-    def heads(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        sets = list(shingle_sets(table["text"]))
-        return sets, [_ordered(x, known.value, 0)[:_first(len(x), percent)] for x in sets]
-
     def send(table: pa.Table) -> pa.Table:
-        names = np.unique(np.concatenate(heads(table)[1]))
+        names = np.unique(np.concatenate(_heads(list(shingle_sets(table["text"])), known.value, percent)))
         return blocks.to_buckets(table["block"][0].as_py(), names, None, count)
 
-    def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
-        sets, first = heads(table)
-        names, counts = np.unique(np.concatenate(first), return_counts=True)
+    def common(table: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table["text"]))
+        heads = _heads(sets, known.value, percent)
+        names, counts = np.unique(np.concatenate(heads), return_counts=True)
         shared = np.union1d(blocks.received(answers)[0], names[counts > 1])
-        firsts, others, bodies = [], [], []
-        for shingles, head in zip(sets, first):
-            place = np.flatnonzero(blocks.is_in(head, shared))
-            alive = len(place) > 0
-            firsts.append([{"shingle": s, "place": p} for s, p in zip(head[place].view(np.int64).tolist(), place.tolist())])
-            others.append([_ordered(shingles, known.value, k)[:len(head)].view(np.int64).tolist()
-                           for k in range(1, ORDERS)] if alive else None)
-            bodies.append(shingles.tobytes() if alive else None)
         return pa.table([
-            table["doc_id"], pa.array([_text_key(x) for x in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
-            pa.array(firsts, pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())]))),
-            pa.array(others, pa.list_(pa.list_(pa.int64()))), pa.array(bodies, pa.binary()),
+            table["block"], pa.array([_text_key(x) for x in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
+            _listed(heads, [np.flatnonzero(blocks.is_in(head, shared)) for head in heads]),
+        ], names=["block", "text_key", "size", "firsts"])
+
+    def describe(table: pa.Table, close: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table["text"]))
+        keys = [_text_key(x) for x in sets]
+        near = set(close["text_key"].to_pylist())
+        kept = [x if key in near else x[:0] for x, key in zip(sets, keys)]
+        heads = _heads(kept, known.value, percent)
+        others = zip(*(_heads(kept, known.value, percent, k) for k in range(1, ORDERS)))
+        return pa.table([
+            table["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64()),
+            _listed(heads, [np.arange(len(head)) for head in heads]),
+            pa.array([[x.view(np.int64).tolist() for x in each] if len(head) else None
+                      for each, head in zip(others, heads)], pa.list_(pa.list_(pa.int64()))),
+            pa.array([x.tobytes() if len(x) else None for x in kept], pa.binary()),
         ], names=["doc_id", "text_key", "size", "firsts", "others", "shingles"])
 
     sent = blocks.per_block(texts, send, blocks.KEYS_SCHEMA)
-    return blocks.per_block_with(texts, blocks.shared_keys(sent), describe, TEXT_SCHEMA)
+    held = blocks.per_block_with(
+        texts, blocks.shared_keys(sent), common,
+        "block long, text_key long, size long, firsts array<struct<shingle: long, place: int>>")
+    first = held.select("block", "text_key", "size", F.inline("firsts"))
+    other = first.select(F.col("shingle").alias("s"), F.col("text_key").alias("k"), F.col("size").alias("n"),
+                         F.col("place").alias("p"))
+    close = first.join(other, (F.col("shingle") == F.col("s")) & (F.col("text_key") != F.col("k"))
+                       & _reach(F.col("size"), F.col("n"), F.col("place"), F.col("p"), percent), "left_semi")
+    return blocks.per_block_with(texts, close.select("block", "text_key").distinct(), describe, TEXT_SCHEMA)
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
