@@ -24,8 +24,15 @@ RATING_KEY = "rating"
 
 
 def parse_body(body: Column) -> Column:
-    """Variant of the body, or null when it is not well-formed JSON."""
-    return F.try_parse_json(body)
+    """Variant of the body, or null when it is not exactly one JSON value.
+
+    The parser ignores text after a complete value.  Inside brackets such text
+    is an error, and inside braces so is a stray closing bracket.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    single = nested.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single, F.variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

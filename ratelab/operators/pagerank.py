@@ -63,13 +63,11 @@ EDGES_PER_PARTITION = 1_000_000
 
 
 def _edge_partitions(edges: DataFrame) -> int:
-    """At least one partition per core, one per million edges beyond that,
-    never more than the session's shuffle partitions."""
+    """At least one partition per core, one per million edges beyond that."""
     spark = edges.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     by_size = -(-edges.count() // EDGES_PER_PARTITION)
-    return max(1, min(cap, max(cores, by_size)))
+    return max(cores, by_size)
 
 
 def pagerank(edges: DataFrame, tol: float = 0.01, reset: float = 0.15,

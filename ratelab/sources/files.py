@@ -11,6 +11,7 @@ field fails the job (``on_error="fail"``) or drops the record
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -36,13 +37,13 @@ def read_delimited(spark: SparkSession, path: str, fields: Sequence[tuple[str, s
         raise ValueError("on_error must be 'fail' or 'drop'")
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     lines = lines.where(F.col("line") != "")
-    parts = F.split(F.col("line"), sep, -1)
+    parts = F.split(F.col("line"), re.escape(sep), -1)
     typed, checks = [], [F.size(parts) >= len(fields)]
     for i, (name, kind) in enumerate(fields):
         raw = F.get(parts, i)
         if kind == "string":
             value = raw
-            checks.append(raw.isNotNull())
+            checks.append(F.coalesce(raw != "", F.lit(False)))
         else:
             value = F.when(raw.rlike(DIGITS_ONLY), raw.try_cast(kind))
             checks.append(value.isNotNull())
@@ -104,13 +105,20 @@ def json_schema(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_ratings_json(spark: SparkSession, path: str,
                       fields: tuple[str, str, str] = ("from", "to", "rating")) -> DataFrame:
-    """Ratings from JSON Lines whose keys are named by ``fields``."""
-    schema = T.StructType([T.StructField(fields[0], T.LongType()),
-                           T.StructField(fields[1], T.LongType()),
-                           T.StructField(fields[2], T.LongType())])
-    raw = spark.read.schema(schema).json(path)
-    return raw.select(F.col(fields[0]).alias("from_user_id"), F.col(fields[1]).alias("to_user_id"),
-                      F.col(fields[2]).cast("int").alias("rating"))
+    """Ratings from JSON Lines whose keys are named by ``fields``.
+
+    A record that is not JSON, or lacks a whole number in one of them, fails the job.
+    """
+    schema = T.StructType([*(T.StructField(name, T.LongType()) for name in fields),
+                           T.StructField("_corrupt_record", T.StringType())])
+    lines = spark.read.text(path).select(F.from_json("value", schema).alias("r"), "value")
+    whole = F.col("r._corrupt_record").isNull()
+    for name in fields:
+        whole = whole & F.col("r")[name].isNotNull()
+    failing = F.raise_error(F.concat(F.lit("malformed record: "), F.col("value"))).cast("boolean")
+    checked = lines.where(F.when(F.coalesce(whole, F.lit(False)), F.lit(True)).otherwise(failing))
+    names = ("from_user_id", "to_user_id", "rating")
+    return checked.select(*(F.col("r")[f].cast("int" if n == "rating" else "long").alias(n) for f, n in zip(fields, names)))
 
 
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:

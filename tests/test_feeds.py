@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ratelab.functions.json_fields import parse_rating_message
 from ratelab.sources import edge_list, feeds, files, parquet_io
 from tests.conftest import rows
 
@@ -177,3 +178,32 @@ def test_scan_json_and_preview(spark, workdir):
     top = files.preview(df, 1, order_by=["fromUserId"]).collect()
     assert [(r.fromUserId, r.toUserId) for r in top] == [(1, 2)]
     assert files.preview(df, 5).count() == 2
+
+
+def test_only_a_single_json_object_is_valid(spark):
+    good = '{"from":1,"to":2,"rating":3}'
+    bodies = [good, f" {good} ", good + " junk", good + good, good + "]", good + "}", good + "," + good, f"[{good}]", "", None,
+              good + ',"x":1', "null"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    got = [r.i for r in df.select("i", parse_rating_message(F.col("body")).alias("m")).where("m.valid").collect()]
+    assert got == [0, 1]
+
+
+def test_readers_reject_bad_records(spark, workdir):
+    for name, text, scan in (("users", "1,Ann\n2,\n", files.scan_users), ("genders", "1,F\n2,\n", files.scan_genders),
+                             ("links", "1,2\nx,3\n", files.scan_connections)):
+        path = os.path.join(workdir, f"{name}.csv")
+        with open(path, "w") as out:
+            out.write(text)
+        assert scan(spark, path, on_error="drop").count() == 1
+        with pytest.raises(Exception, match="malformed record"):
+            scan(spark, path).collect()
+    path = os.path.join(workdir, "bars.txt")
+    with open(path, "w") as out:
+        out.write("1|2|3\n")
+    assert rows(files.read_delimited(spark, path, files.RATINGS_FIELDS, sep="|")) == [(1, 2, 3)]
+    path = os.path.join(workdir, "bad.json")
+    with open(path, "w") as out:
+        out.write('{"from":1,"to":2,"rating":3}\n{"from":1,\n')
+    with pytest.raises(Exception, match="malformed record"):
+        files.scan_ratings_json(spark, path).collect()
