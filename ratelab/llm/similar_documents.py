@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratelab.llm import blocks
 from ratelab.llm.textwords import U64, column_words, mix, sequence_names
-from ratelab.session import cut_lineage
+from ratelab.session import broadcast_if_small, cut_lineage
 from ratelab.sources.tables import read_table
 
 SHINGLE = 4
@@ -90,7 +90,7 @@ def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.sort(top["name"].to_numpy(np.int64).view(np.uint64))
 
 
-TEXT_SCHEMA = ("doc_id long, text_key long, size long, firsts array<struct<shingle: long, place: int>>, "
+TEXT_SCHEMA = ("doc_id long, text_key long, size long, firsts array<long>, "
                "others array<array<long>>, shingles binary")
 
 
@@ -104,18 +104,12 @@ def _heads(sets: list[np.ndarray], frequent: np.ndarray, percent: int, order: in
     return [_ordered(x, frequent, order)[:_first(len(x), percent)] for x in sets]
 
 
-def _listed(heads: list[np.ndarray], chosen: list[np.ndarray]) -> pa.Array:
-    """Chosen places of each head as a column of (shingle, place) lists."""
-    return pa.array([[{"shingle": s, "place": p} for s, p in zip(head[at].view(np.int64).tolist(), at.tolist())]
-                     for head, at in zip(heads, chosen)],
-                    pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())])))
-
-
 def described_texts(docs: DataFrame, percent: int) -> DataFrame:
     """One row per document with the key and size of its shingle set.
 
     Only texts that may be similar to another one, by the places and sizes at
-    a common first shingle, also carry their first shingles and the whole set.
+    a common first shingle, also carry their first shingles and the whole set;
+    of equal texts, one row does.
     """
     texts, count = blocks.in_blocks(docs)
     known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count))
@@ -131,19 +125,22 @@ def described_texts(docs: DataFrame, percent: int) -> DataFrame:
         shared = np.union1d(blocks.received(answers)[0], names[counts > 1])
         return pa.table([
             table["block"], pa.array([_text_key(x) for x in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
-            _listed(heads, [np.flatnonzero(blocks.is_in(head, shared)) for head in heads]),
+            pa.array([[{"shingle": s, "place": p} for s, p in zip(head[at].view(np.int64).tolist(), at.tolist())]
+                      for head in heads for at in [np.flatnonzero(blocks.is_in(head, shared))]],
+                     pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())]))),
         ], names=["block", "text_key", "size", "firsts"])
 
     def describe(table: pa.Table, close: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"]))
         keys = [_text_key(x) for x in sets]
         near = set(close["text_key"].to_pylist())
-        kept = [x if key in near else x[:0] for x, key in zip(sets, keys)]
+        once = {key: row for row, key in reversed(list(enumerate(keys))) if key in near}
+        kept = [x if once.get(key) == row else x[:0] for row, (x, key) in enumerate(zip(sets, keys))]
         heads = _heads(kept, known.value, percent)
         others = zip(*(_heads(kept, known.value, percent, k) for k in range(1, ORDERS)))
         return pa.table([
             table["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64()),
-            _listed(heads, [np.arange(len(head)) for head in heads]),
+            pa.array([head.view(np.int64) for head in heads], pa.list_(pa.int64())),
             pa.array([[x.view(np.int64).tolist() for x in each] if len(head) else None
                       for each, head in zip(others, heads)], pa.list_(pa.list_(pa.int64()))),
             pa.array([x.tobytes() if len(x) else None for x in kept], pa.binary()),
@@ -158,7 +155,8 @@ def described_texts(docs: DataFrame, percent: int) -> DataFrame:
                          F.col("place").alias("p"))
     close = first.join(other, (F.col("shingle") == F.col("s")) & (F.col("text_key") != F.col("k"))
                        & _reach(F.col("size"), F.col("n"), F.col("place"), F.col("p"), percent), "left_semi")
-    return blocks.per_block_with(texts, close.select("block", "text_key").distinct(), describe, TEXT_SCHEMA)
+    close = close.groupBy("text_key").agg(F.min("block").alias("block"))
+    return blocks.per_block_with(texts, close, describe, TEXT_SCHEMA)
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -243,9 +241,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Each input row gives one row; other columns are ignored.
     """
     rows = cut_lineage(described_texts(docs, percent))
-    texts = (rows.filter("shingles is not null").dropDuplicates(["text_key"])
-             .select("text_key", "size", "firsts", "others", "shingles"))
-    first = cut_lineage(texts.select("text_key", "size", F.inline("firsts")))
+    texts = rows.filter("shingles is not null").select("text_key", "size", "firsts", "others", "shingles")
+    first = texts.select("text_key", "size", F.posexplode("firsts").alias("place", "shingle"))
     # The hub of a shingle is the text that has it earliest, so with the fewest rarer ones.
     rarity = F.col("place") / F.col("size")
     hubs = (first.groupBy("shingle").agg(F.min(F.struct(rarity, "text_key")).alias("hub"), F.count("*").alias("texts"))
@@ -267,7 +264,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     hub_rows = dealt.filter("core").select("text_key", "rarity", "hub", everywhere)
     clusters = cut_lineage(own.union(hub_rows))
     links = cut_lineage(
-        clusters.join(texts.select("text_key", "others", "shingles"), "text_key").groupBy("hub", "part")
+        texts.select("text_key", "others", "shingles").join(broadcast_if_small(clusters), "text_key").groupBy("hub", "part")
         .applyInArrow(lambda table: _compare_cluster(table, percent), "a long, b long"))
     roots = components(links)
 
@@ -284,11 +281,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                       & ~met
                       & _reach(F.col("l.size"), F.col("r.size"), F.col("l.place"), F.col("r.place"), percent))
             .select(F.col("l.text_key").alias("a"), F.col("r.text_key").alias("b")).distinct())
+    rest = broadcast_if_small(cut_lineage(rest))
     orders = texts.select("text_key", "others")
-    rest = (rest.join(orders.toDF("a", "others_a"), "a").join(orders.toDF("b", "others_b"), "b"))
+    rest = rest.join(orders.toDF("a", "others_a"), "a").join(orders.toDF("b", "others_b"), "b")
     for k in range(ORDERS - 1):
         rest = rest.filter(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
-    rest = cut_lineage(rest.select("a", "b"))
+    rest = broadcast_if_small(cut_lineage(rest.select("a", "b")))
     sets = texts.select("text_key", "shingles")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
