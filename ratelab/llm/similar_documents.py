@@ -230,6 +230,17 @@ def _reach(a: Column, b: Column, place_a: Column, place_b: Column, percent: int)
     return (place_a <= a - needed) & (place_b <= b - needed) & (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with the column of both texts.
+
+    Only texts that stand in a pair are shuffled.
+    """
+    first = texts.select(F.col("text_key").alias("a"), F.col(column).alias(f"{column}_a"))
+    second = texts.select(F.col("text_key").alias("b"), F.col(column).alias(f"{column}_b"))
+    second = second.join(pairs.select("b"), "b", "left_semi")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", f"{column}_a", f"{column}_b")
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of each document under "shares ``percent`` of its shingles".
 
@@ -247,10 +258,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rarity = F.col("place") / F.col("size")
     hubs = (first.groupBy("shingle").agg(F.min(F.struct(rarity, "text_key")).alias("hub"), F.count("*").alias("texts"))
             .filter("texts > 1").select("shingle", F.col("hub.text_key").alias("hub")))
-    member = first.join(hubs, "shingle").groupBy("text_key", "hub").agg(F.count("*").alias("votes"), F.min(rarity).alias("rarity"))
+    first = cut_lineage(first.join(hubs, "shingle"))
+    member = first.groupBy("text_key", "hub").agg(F.count("*").alias("votes"), F.min(rarity).alias("rarity"))
     member = member.groupBy("text_key").agg(
         F.max(F.struct("votes", -F.col("hub"), "hub")).alias("best"), F.min("rarity").alias("rarity"))
-    member = member.select("text_key", "rarity", F.col("best.hub").alias("hub"))
+    member = cut_lineage(member.select("text_key", "rarity", F.col("best.hub").alias("hub")))
     sizes = member.groupBy("hub").agg(F.ceil(F.count("*") / CLUSTER_TEXTS).alias("parts"))
     # Texts with the fewest rare shingles link to most others.
     typical = Window.partitionBy("hub").orderBy("rarity", "text_key")
@@ -268,11 +280,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .applyInArrow(lambda table: _compare_cluster(table, percent), "a long, b long"))
     roots = components(links)
 
-    placed = (first.join(hubs.select("shingle"), "shingle", "left_semi")
-              .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-              .join(dealt.select("text_key", "hub", "part", "core"), "text_key", "left")
-              .withColumn("root", F.coalesce("root", "text_key")))
-    placed = cut_lineage(placed)
+    found = dealt.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "text_key", "hub", "part", "core", F.coalesce("root", "text_key").alias("root"))
+    placed = first.drop("hub").join(broadcast_if_small(cut_lineage(found)), "text_key")
     left, right = placed.alias("l"), placed.alias("r")
     met = F.coalesce((F.col("l.hub") == F.col("r.hub"))
                      & (F.col("l.core") | F.col("r.core") | (F.col("l.part") == F.col("r.part"))), F.lit(False))
@@ -282,21 +292,18 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                       & _reach(F.col("l.size"), F.col("r.size"), F.col("l.place"), F.col("r.place"), percent))
             .select(F.col("l.text_key").alias("a"), F.col("r.text_key").alias("b")).distinct())
     rest = broadcast_if_small(cut_lineage(rest))
-    orders = texts.select("text_key", "others")
-    rest = rest.join(orders.toDF("a", "others_a"), "a").join(orders.toDF("b", "others_b"), "b")
+    rest = _with_both(rest, texts, "others")
     for k in range(ORDERS - 1):
         rest = rest.filter(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
     rest = broadcast_if_small(cut_lineage(rest.select("a", "b")))
-    sets = texts.select("text_key", "shingles")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                    for x, y in zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist())]
+                    for x, y in zip(batch["shingles_a"].to_pylist(), batch["shingles_b"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    more = (rest.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long"))
+    more = _with_both(rest, texts, "shingles").mapInArrow(verify, "a long, b long")
     roots = components(links.union(more))
     grouped = (rows.select("doc_id", "size", "text_key").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "text_key"))))
