@@ -54,6 +54,17 @@ def _first(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
+def _wide(size: int, percent: int) -> tuple[int, int]:
+    """The length of a longer head, and how many shared shingles it must hold.
+
+    The first m common shingles of two similar sets stand in the first
+    ``_first(size) - 1 + m`` of each.  Here m is a share of the size; as a
+    similar set may be smaller, a text can count on ``percent`` of that share.
+    """
+    more = 100 - percent
+    return _first(size, percent) + more * size // 100, percent * more * size // 10_000 + 1
+
+
 def _ordered(shingles: np.ndarray, frequent: np.ndarray, order: int) -> np.ndarray:
     """A set under the given order, frequent shingles last."""
     rank = shingles if order == 0 else mix(shingles + U64(order))
@@ -90,6 +101,17 @@ def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.sort(top["name"].to_numpy(np.int64).view(np.uint64))
 
 
+def _wide_heads(sets: list[np.ndarray], frequent: np.ndarray, percent: int) -> list[np.ndarray]:
+    return [_ordered(x, frequent, 0)[:_wide(len(x), percent)[0]] for x in sets]
+
+
+def _shared_places(head: np.ndarray, shared: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Places of shared shingles among the first ones; none if the longer head
+    holds too few for any other text to be similar."""
+    places = np.flatnonzero(blocks.is_in(head, shared))
+    return places[places < _first(size, percent)] if len(places) >= _wide(size, percent)[1] else places[:0]
+
+
 TEXT_SCHEMA = ("doc_id long, text_key long, size long, firsts array<long>, "
                "others array<array<long>>, shingles binary")
 
@@ -107,26 +129,26 @@ def _heads(sets: list[np.ndarray], frequent: np.ndarray, percent: int, order: in
 def described_texts(docs: DataFrame, percent: int) -> DataFrame:
     """One row per document with the key and size of its shingle set.
 
-    Only texts that may be similar to another one, by the places and sizes at
-    a common first shingle, also carry their first shingles and the whole set;
+    Only texts that may be similar to another one, by the number of shared
+    shingles and the places and sizes at a common first one, also carry their first shingles and the whole set;
     of equal texts, one row does.
     """
     texts, count = blocks.in_blocks(docs)
     known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count))
 
     def send(table: pa.Table) -> pa.Table:
-        names = np.unique(np.concatenate(_heads(list(shingle_sets(table["text"])), known.value, percent)))
+        names = np.unique(np.concatenate(_wide_heads(list(shingle_sets(table["text"])), known.value, percent)))
         return blocks.to_buckets(table["block"][0].as_py(), names, None, count)
 
     def common(table: pa.Table, answers: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"]))
-        heads = _heads(sets, known.value, percent)
+        heads = _wide_heads(sets, known.value, percent)
         names, counts = np.unique(np.concatenate(heads), return_counts=True)
         shared = np.union1d(blocks.received(answers)[0], names[counts > 1])
         return pa.table([
             table["block"], pa.array([_text_key(x) for x in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
             pa.array([[{"shingle": s, "place": p} for s, p in zip(head[at].view(np.int64).tolist(), at.tolist())]
-                      for head in heads for at in [np.flatnonzero(blocks.is_in(head, shared))]],
+                      for head, x in zip(heads, sets) for at in [_shared_places(head, shared, len(x), percent)]],
                      pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32())]))),
         ], names=["block", "text_key", "size", "firsts"])
 
