@@ -4,7 +4,8 @@ The model is an interpolated n-gram model of letters (bytes) in words with
 modified Kneser-Ney discounts, of orders 5, 4 and 3 over the uniform
 distribution.  It is trained on documents labelled good.  A document is kept
 if its perplexity is at most a high quantile among trusted documents of its
-language that were held out of training.
+language that were held out of training.  The same holds for the perplexity of
+its most surprising words alone, as a few bad words hardly move a whole text.
 
 All n-grams with the same two letters before the last one lie in one shard,
 which holds every count that their probabilities need.  Blocks of documents
@@ -32,6 +33,8 @@ HOLDOUT = 5
 QUANTILE = 0.998
 # Thresholds lie this much above the quantile, as few documents may be held out.
 SLACK = 1.1
+# Share of a text's words, the most surprising ones, that are also judged alone.
+STRANGE_PERCENT = 2
 _SHARED_BITS = np.uint64(0xFFFF00)
 
 
@@ -147,6 +150,18 @@ def _answer(table: pa.Table) -> pa.Table:
                      "scores": pa.array([scores[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
+def _strangest(words: Words, score: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Perplexity of the most surprising words of each text."""
+    count = np.diff(words.ranges)
+    text = np.repeat(np.arange(len(count)), count)
+    order = np.lexsort(((score / np.maximum(letters, 1))[words.used], text))
+    place = np.arange(len(text)) - np.repeat(words.ranges[:-1], count)
+    top = words.used[order[place < np.repeat(-(-STRANGE_PERCENT * count // 100), count)]]
+    owner = np.repeat(np.arange(len(count)), -(-STRANGE_PERCENT * count // 100))
+    total = np.bincount(owner, weights=score[top], minlength=len(count))
+    return np.exp(-total / np.maximum(np.bincount(owner, weights=letters[top], minlength=len(count)), 1))
+
+
 def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
     words = Words(table["text"])
     grams = _by_shard(words.grams)
@@ -160,19 +175,22 @@ def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
     length = np.diff(length)
     mean = np.exp(-np.diff(total) / np.maximum(length, 1))
     return pa.table({"doc_id": table["doc_id"], "lang": table["lang"], "holdout": table["holdout"],
-                     "perplexity": pa.array(mean, pa.float64(), mask=length == 0)})
+                     "perplexity": pa.array(mean, pa.float64(), mask=length == 0),
+                     "strangest": pa.array(_strangest(words, score, letters), pa.float64(), mask=length == 0)})
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``holdout`` and ``perplexity`` of each document under a
-    model of the documents in ``trusted`` (``doc_id``), the held-out ones aside."""
+    """``doc_id``, ``lang``, ``holdout``, ``perplexity`` and ``strangest``, that of the
+    most surprising words, of each document under a model of the documents in
+    ``trusted`` (``doc_id``), the held-out ones aside."""
     held = F.pmod(F.xxhash64(F.lit(6), F.col("doc_id")), F.lit(HOLDOUT)).alias("holdout")
     texts, count = blocks.in_blocks(docs.select("doc_id", "text", "lang", held), "lang", "holdout",
                                     block_documents=BLOCK_DOCUMENTS)
     labels = trusted.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"))
     sent = blocks.per_block_with(texts, labels, _send, blocks.KEYS_SCHEMA)
     answers = sent.groupBy("bucket").applyInArrow(_answer, "bucket long, block long, scores binary")
-    return blocks.per_block_with(texts, answers, _score, "doc_id long, lang string, holdout long, perplexity double")
+    return blocks.per_block_with(texts, answers, _score,
+                                 "doc_id long, lang string, holdout long, perplexity double, strangest double")
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -180,19 +198,23 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
 
     Trusted documents are those with ``quality`` 1 and ``toxic`` 0 in ``labels``.
     Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` of its language and
-    ``kept``, one row per input row.  Texts without words have no perplexity and
+    ``kept``, one row per input row.  A text below the threshold is still not kept
+    if its most surprising words are above theirs.  Texts without words have no perplexity and
     are not kept.  A language without trusted documents (null is one, too) uses
     the threshold of all.  Other columns are ignored.
     """
     trusted = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
     scored = cut_lineage(score_documents(docs, trusted))
     held = scored.filter("holdout = 0").join(trusted, "doc_id", "left_semi")
-    cut = SLACK * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    own = F.broadcast(held.groupBy(F.col("lang").alias("of")).agg(cut.alias("own")))
-    every = F.broadcast(held.agg(cut.alias("every")))
+    cuts = lambda group: [
+        (SLACK * F.percentile_approx(name, F.lit(quantile), F.lit(10_000))).alias(f"{group}_{name}")
+        for name in ("perplexity", "strangest")]
+    own = F.broadcast(held.groupBy(F.col("lang").alias("of")).agg(*cuts("own")))
+    every = F.broadcast(held.agg(*cuts("every")))
+    below = lambda name: F.col(name) <= F.coalesce(f"own_{name}", f"every_{name}", F.lit(float("inf")))
     return (scored.join(own, F.col("lang").eqNullSafe(F.col("of")), "left").join(every)
-            .withColumn("threshold", F.coalesce("own", "every"))
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))), F.lit(False)))
+            .withColumn("threshold", F.coalesce("own_perplexity", "every_perplexity"))
+            .withColumn("kept", F.coalesce(below("perplexity") & below("strangest"), F.lit(False)))
             .select("doc_id", "lang", "perplexity", "threshold", "kept"))
 
 

@@ -41,6 +41,19 @@ def test_held_out_documents(spark):
     assert sum(got[k].kept for k in later if k % 10) >= 0.98 * 270
 
 
+def test_few_odd_words_in_long_texts(spark):
+    """Made-up syllable texts; one made-up odd word hardly moves the mean of 200 words."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(["the", "an", "er", "ion", "st", "re"]) for _ in range(rng.randrange(1, 4)))
+    rows = [(k, " ".join([word() for _ in range(199)] + ["qxzjkv" if k >= 400 and k % 2 else word()]), "en", "s", 1)
+            for k in range(500)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(400)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in classify(spark.createDataFrame(rows, SCHEMA), labels).collect()}
+    odd = [got[k] for k in range(401, 500, 2)]
+    assert all(r.perplexity <= r.threshold for r in odd) and not any(r.kept for r in odd)
+    assert sum(got[k].kept for k in range(400, 500, 2)) >= 49
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(sample(2), SCHEMA)
     labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 9000, 2)], "doc_id long, quality int, toxic int")
