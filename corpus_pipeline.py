@@ -19,6 +19,11 @@ from ratelab.session import scratch_dir
 from ratelab.sources.tables import read_table
 
 
+# Documents are near copies if they share this much of their runs of so many words.
+NEAR_PERCENT = 80
+NEAR_WORDS = 5
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
@@ -40,7 +45,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    return _without(docs, similar_groups(docs).filter("component_id != doc_id"))
+    return _without(docs, similar_groups(docs, NEAR_PERCENT, NEAR_WORDS).filter("component_id != doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def _ordered(shingles: np.ndarray, frequent: np.ndarray, order: int) -> np.ndarr
     return shingles[np.lexsort((rank, blocks.is_in(shingles, frequent)))]
 
 
-def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, buckets: int, length: int = SHINGLE) -> np.ndarray:
     """The most frequent shingles, sorted by name.
 
     Each slice of documents reports the shingles that several of its texts
@@ -81,7 +81,7 @@ def frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, blocks.BLOCK_DOCUMENTS):
-                sets = shingle_sets(batch.column("text").slice(low, blocks.BLOCK_DOCUMENTS))
+                sets = shingle_sets(batch.column("text").slice(low, blocks.BLOCK_DOCUMENTS), length)
                 names, counts = np.unique(np.concatenate(list(sets)), return_counts=True)
                 several = counts > 1
                 yield from blocks.to_buckets(
@@ -126,7 +126,7 @@ def _heads(sets: list[np.ndarray], frequent: np.ndarray, percent: int, order: in
     return [_ordered(x, frequent, order)[:_first(len(x), percent)] for x in sets]
 
 
-def described_texts(docs: DataFrame, percent: int) -> DataFrame:
+def described_texts(docs: DataFrame, percent: int, length: int = SHINGLE) -> DataFrame:
     """One row per document with the key and size of its shingle set.
 
     Only texts that may be similar to another one, by the number of shared
@@ -134,14 +134,14 @@ def described_texts(docs: DataFrame, percent: int) -> DataFrame:
     of equal texts, one row does.
     """
     texts, count = blocks.in_blocks(docs)
-    known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, count, length))
 
     def send(table: pa.Table) -> pa.Table:
-        names = np.unique(np.concatenate(_wide_heads(list(shingle_sets(table["text"])), known.value, percent)))
+        names = np.unique(np.concatenate(_wide_heads(list(shingle_sets(table["text"], length)), known.value, percent)))
         return blocks.to_buckets(table["block"][0].as_py(), names, None, count)
 
     def common(table: pa.Table, answers: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(table["text"]))
+        sets = list(shingle_sets(table["text"], length))
         heads = _wide_heads(sets, known.value, percent)
         names, counts = np.unique(np.concatenate(heads), return_counts=True)
         shared = np.union1d(blocks.received(answers)[0], names[counts > 1])
@@ -153,7 +153,7 @@ def described_texts(docs: DataFrame, percent: int) -> DataFrame:
         ], names=["block", "text_key", "size", "firsts"])
 
     def describe(table: pa.Table, close: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(table["text"]))
+        sets = list(shingle_sets(table["text"], length))
         keys = [_text_key(x) for x in sets]
         near = set(close["text_key"].to_pylist())
         once = {key: row for row, key in reversed(list(enumerate(keys))) if key in near}
@@ -263,17 +263,17 @@ def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", f"{column}_a", f"{column}_b")
 
 
-def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """The group of each document under "shares ``percent`` of its shingles".
 
-    A document's set holds its distinct runs of ``SHINGLE`` words, or all its
+    A document's set holds its distinct runs of ``length`` words, or all its
     words as one run if it has fewer.  Two documents link when their common
     shingles are at least ``percent`` of all their shingles.  Returns
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable by links.  Null texts and texts without words link with nothing.
     Each input row gives one row; other columns are ignored.
     """
-    rows = cut_lineage(described_texts(docs, percent))
+    rows = cut_lineage(described_texts(docs, percent, length))
     texts = rows.filter("shingles is not null").select("text_key", "size", "firsts", "others", "shingles")
     first = texts.select("text_key", "size", F.posexplode("firsts").alias("place", "shingle"))
     # The hub of a shingle is the text that has it earliest, so with the fewest rarer ones.

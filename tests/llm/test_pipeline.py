@@ -25,3 +25,12 @@ def test_stages_keep_columns_and_shrink(spark, workdir):
             assert out.columns == docs.columns
         left, docs = out.count(), out
     assert docs.where("round_trip").count() == left < len(rows)
+
+
+def test_near_copies_of_four_fifths_go(spark, workdir):
+    """Four changed words in 200: 80 % of the runs of five words are shared, but less than 85 % of those of four."""
+    words = [f"w{k}" for k in range(200)]
+    near = [f"new{k}" if k in (30, 70, 110, 150) else w for k, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en", "s", 1), (2, " ".join(near), "en", "s", 1), (3, "something else", "en", "s", 1)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), workdir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
