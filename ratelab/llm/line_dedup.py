@@ -19,28 +19,36 @@ from ratelab.sources.tables import read_table
 
 # Lines in the shortest run that is removed.
 RUN = 2
+# A line of so many words is a run of its own.
+LONG_LINE = 8
+_BLANK = r"[ \t\r\x0b\x0c]"
+_LONG = rf"^{_BLANK}*+(?:[^ \t\r\x0b\x0c]++{_BLANK}++){{{LONG_LINE - 1}}}[^ \t\r\x0b\x0c]"
 
 
 def _line_names(text: Column) -> Column:
-    """Number and hash of each line with a word, ignoring outer blanks."""
+    """Number and hash of each line with a word, ignoring outer blanks, and whether it is long."""
     trimmed = lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c"))
     numbered = F.transform(F.split(text, "\n"), lambda line, k: F.struct(
-        k.alias("line"), F.xxhash64(trimmed(line)).alias("name"), (trimmed(line) != "").alias("full")))
+        k.alias("line"), F.xxhash64(trimmed(line)).alias("name"), (trimmed(line) != "").alias("full"),
+        line.rlike(_LONG).alias("long")))
     return F.filter(numbered, lambda x: x["full"])
 
 
 def _runs(docs: DataFrame, run: int) -> DataFrame:
     """Each run of lines with its first position, name and fingerprint."""
     lines = docs.select("doc_id", F.explode(F.array(_line_names(F.coalesce("text", F.lit(""))))).alias("lines"))
-    several = lines.filter(F.size("lines") >= run)
-    run_at = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (run - 1)),
-        lambda k: F.struct(
+    places = F.sequence(F.lit(1), F.size("lines"))
+
+    def runs_at(starts: Column, length: int) -> Column:
+        return F.transform(starts, lambda k: F.struct(
             k.alias("at"),
-            F.xxhash64(F.transform(F.slice("lines", k, run), lambda x: x["name"])).alias("run_name"),
-            F.array_min(F.transform(F.slice("lines", k, run), lambda x: x["name"])).alias("fingerprint"),
-            F.transform(F.slice("lines", k, run), lambda x: x["line"]).alias("covers")))
-    return several.select("doc_id", F.inline(run_at))
+            F.xxhash64(F.transform(F.slice("lines", k, length), lambda x: x["name"])).alias("run_name"),
+            F.array_min(F.transform(F.slice("lines", k, length), lambda x: x["name"])).alias("fingerprint"),
+            F.transform(F.slice("lines", k, length), lambda x: x["line"]).alias("covers")))
+
+    several = runs_at(F.filter(places, lambda k: k <= F.size("lines") - (run - 1)), run)
+    alone = runs_at(F.filter(places, lambda k: F.get("lines", k - 1)["long"]), 1)
+    return lines.filter(F.size("lines") > 0).select("doc_id", F.inline(F.concat(several, alone)))
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
@@ -61,8 +69,8 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     """``docs`` with later copies of repeated line runs taken out of ``text``.
 
-    A run is ``run`` or more consecutive lines, blank lines not counted, that
-    also stand in a document with a smaller ``doc_id`` or further up in the
+    A run is ``run`` or more consecutive lines, blank lines not counted, or a
+    single line of ``LONG_LINE`` or more words.  It is repeated if its lines also stand in a document with a smaller ``doc_id`` or further up in the
     same one.  Runs are judged on the input texts.  Null and empty texts stay;
     a text may become empty.  Rows that share a ``doc_id`` are treated as one
     document and keep or lose the same lines.  Adds ``n_removed_lines``; other
