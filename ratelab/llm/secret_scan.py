@@ -3,7 +3,8 @@
 A pattern alone says little about a long run of base64 or hex.  Such a run is
 decoded and reported only if it parses as what it claims to be: a private key
 whose nested lengths add up to its size, or a signed token with a readable
-header.
+header.  Keys are also found where a text block is written on one line with
+``\\n`` for its line ends, or is itself encoded in base64.
 """
 
 from __future__ import annotations
@@ -30,8 +31,13 @@ _ASSIGN = re.compile(
     re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
-_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz)[A-Za-z0-9+/]{30,}+={0,2}")
+# Line ends in a block may be written as \n and \r, as in JSON.
+_LINE_END = re.compile(r"\s|\\+[nr]")
+_BLOCK = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr])++)-----END [A-Z ]*PRIVATE KEY-----")
+# Keys, and blocks that start with "-----BEGIN".
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{30,}+={0,2}")
+_ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 _SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -121,21 +127,34 @@ def _key_kind(data: bytes) -> str | None:
     return "private_key" if _is_private_key(data) else "ssh_key" if _is_ssh_key(data) else None
 
 
+def _blocks(text: str) -> list[Span]:
+    """Text blocks that hold a whole private key."""
+    return [(kind, m.start(), m.end()) for m in _BLOCK.finditer(text)
+            if (kind := _key_kind(_decoded(_LINE_END.sub("", m[1]))))]
+
+
+def _encoded_kind(data: bytes) -> str | None:
+    """Kind of a key, or of the first one in a text block."""
+    if data.startswith(b"-----BEGIN "):
+        return next((kind for kind, _, _ in _blocks(data.decode("latin-1"))), None)
+    return _key_kind(data)
+
+
 def confirmed_spans(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose decoded structure is whole."""
     found: list[Span] = []
     if "-----BEGIN " in text:
-        for m in _BLOCK.finditer(text):
-            if kind := _key_kind(_decoded("".join(m[1].split()))):
-                found.append((kind, m.start(), m.end()))
+        found += _blocks(text)
     for m in _BASE64.finditer(text):
         inside = any(a <= m.start() < b for _, a, b in found)
-        if not inside and (kind := _key_kind(_decoded(m[0]))):
+        if not inside and (kind := _encoded_kind(_decoded(m[0]))):
             found.append((kind, m.start(), m.end()))
-    for m in _HEX.finditer(text):
+    in_hex: dict[int, Span] = {}
+    for m in (*_HEX.finditer(text), *_ANY_HEX.finditer(text)):
         whole = m[0] if len(m[0]) % 2 == 0 else m[0][:-1]
-        if m[0].startswith(("30", binascii.hexlify(_SSH_MAGIC).decode())) and (kind := _key_kind(bytes.fromhex(whole))):
-            found.append((kind, m.start(), m.end()))
+        if m[0].lower().startswith(("30", binascii.hexlify(_SSH_MAGIC).decode())) and (kind := _key_kind(bytes.fromhex(whole))):
+            in_hex.setdefault(m.start(), (kind, m.start(), m.end()))
+    found += in_hex.values()
     if "eyJ" in text:
         found += [("signed_token", m.start(), m.end()) for m in _TOKEN.finditer(text) if _is_signed_token(m[0])]
     return found

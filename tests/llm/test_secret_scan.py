@@ -52,6 +52,37 @@ def test_structure_decides():
     assert confirmed_spans("eyJhbGciOi.eyJzdWIi.c2ln") == []
 
 
+def made_up_block():
+    lines = re.findall(".{1,64}", base64.b64encode(made_up_key()).decode())
+    return "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+
+
+def test_block_with_written_line_ends():
+    """The made-up key as JSON holds it, also with both line ends and within another JSON text."""
+    for block in (made_up_block(), made_up_block().replace("\n", "\r\n")):
+        text = json.dumps({"private_key": block})
+        span = ("private_key", text.index("-----BEGIN"), text.index("KEY-----\\", text.index("-----END")) + 8)
+        assert confirmed_spans(text) == [span]
+        assert [s[0] for s in confirmed_spans(json.dumps(text))] == ["private_key"]
+        assert confirmed_spans(text.replace("MII", "MIJ")) == []
+
+
+def test_block_in_base64():
+    """The made-up key as a block that is encoded once more."""
+    coded = base64.b64encode(made_up_block().encode()).decode()
+    assert confirmed_spans(f"tls.key: {coded}\n") == [("private_key", 9, 9 + len(coded))]
+    other = base64.b64encode(made_up_block().replace("PRIVATE", "PUBLIC").encode()).decode()
+    assert confirmed_spans(f"tls.key: {other}\n") == []
+
+
+def test_hex_key_in_either_case():
+    """The made-up key in hex; only lower case is a pattern match, too."""
+    text = made_up_key().hex()
+    for coded in (text, text.upper()):
+        assert confirmed_spans(f"key {coded}.") == [("private_key", 4, 4 + len(coded))]
+    assert pattern_spans(f"key {text.upper()}.") == plain(f"key {text.upper()}.") == []
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(sample(6), SCHEMA).selectExpr("*", "1 as spans")
     got = find_secrets(docs).collect()
