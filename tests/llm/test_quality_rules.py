@@ -44,6 +44,15 @@ def test_cutoffs_spare_good_documents(spark):
     assert all(v is None for k, v in cutoffs["xx"].asDict().items() if k != "lang")
 
 
+def test_few_labels_certify_a_wider_limit(spark):
+    """Made-up measures: a language with 320 good texts gets cutoffs, one with 250 none."""
+    rows = ([("en", 100, 500, k % 41, 0, 0) for k in range(4000)] + [("de", 100, 500, k % 41, 0, 0) for k in range(320)]
+            + [("xx", 100, 500, 0, 0, 0)] * 250)
+    holdout = spark.createDataFrame(rows, "lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    cutoffs = {r.lang: r.max_symbols_per_word for r in certify(holdout).collect()}
+    assert cutoffs == {"en": 0.5, "de": 0.5, "xx": None}
+
+
 def test_verdicts_with_odd_rows(spark):
     rows = sample(4)
     docs = spark.createDataFrame(rows + rows[:3], SCHEMA).withColumn("kept", F.lit("clash"))
