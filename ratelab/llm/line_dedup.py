@@ -1,10 +1,8 @@
 """Removal of runs of lines that an earlier document already holds.
 
-Lines are compared by hash.  Of every ``RUN`` consecutive lines, the one with
-the smallest hash is a fingerprint (winnowing), so a repeated run always
-repeats a fingerprint.  Fingerprints that occur at one place only are dropped;
-around the others, the match is extended both ways by comparing all runs that
-have this fingerprint.  Each run stays at its first place and goes elsewhere.
+Every ``RUN`` consecutive lines, and every long line alone, are a run that is
+named by the hash of its lines.  Each run stays at its first place and goes
+elsewhere; longer repeated passages go as runs that overlap.
 
 Everything is computed by Spark expressions.  Only hashes are joined until the
 texts are rebuilt.
@@ -35,7 +33,7 @@ def _line_names(text: Column) -> Column:
 
 
 def _runs(docs: DataFrame, run: int) -> DataFrame:
-    """Each run of lines with its first position, name and fingerprint."""
+    """Each run of lines with its first position, name and line numbers."""
     lines = docs.select("doc_id", F.explode(F.array(_line_names(F.coalesce("text", F.lit(""))))).alias("lines"))
     places = F.sequence(F.lit(1), F.size("lines"))
 
@@ -43,7 +41,6 @@ def _runs(docs: DataFrame, run: int) -> DataFrame:
         return F.transform(starts, lambda k: F.struct(
             k.alias("at"),
             F.xxhash64(F.transform(F.slice("lines", k, length), lambda x: x["name"])).alias("run_name"),
-            F.array_min(F.transform(F.slice("lines", k, length), lambda x: x["name"])).alias("fingerprint"),
             F.transform(F.slice("lines", k, length), lambda x: x["line"]).alias("covers")))
 
     several = runs_at(F.filter(places, lambda k: k <= F.size("lines") - (run - 1)), run)
@@ -54,14 +51,10 @@ def _runs(docs: DataFrame, run: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers of the lines to remove."""
     runs = _runs(docs, run)
-    places = (runs.groupBy("fingerprint")
-              .agg(F.min(F.struct("doc_id", "at")).alias("low"), F.max(F.struct("doc_id", "at")).alias("high"))
-              .filter("low != high").select("fingerprint"))
-    matched = runs.join(places, "fingerprint", "left_semi")
-    first = (matched.groupBy("run_name")
+    first = (runs.groupBy("run_name")
              .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max(F.struct("doc_id", "at")).alias("last"))
              .filter("first != last").select("run_name", "first"))
-    later = matched.join(first, "run_name").filter(F.struct("doc_id", "at") > F.col("first"))
+    later = runs.join(first, "run_name").filter(F.struct("doc_id", "at") > F.col("first"))
     return (later.select("doc_id", F.explode("covers").alias("line"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
