@@ -136,6 +136,7 @@ def _answers(table: pa.Table, records: list[bytes], totals: list | None = None)
 
 def _count_pairs(table: pa.Table) -> pa.Table:
     """Each pair's count in training texts, doubled, and one more for the first block to ask."""
+    table = table.sort_by("block")  # the same block is first if the task runs again
     shard, asked = _shard(table, 1)
     reported, records = np.zeros(len(shard.names), bool), []
     for names in asked:
