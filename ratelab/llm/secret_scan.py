@@ -108,8 +108,9 @@ def _is_ssh_key(data: bytes) -> bool:
 
 
 def _decoded(text: str) -> bytes:
+    """The bytes of one base64 text, none if it cannot be one."""
     text = text.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(text) % 4 == 1:
+    if len(text) % 4 == 1 or "=" in text:
         return b""
     return base64.b64decode(text + "=" * (-len(text) % 4))
 
@@ -128,9 +129,13 @@ def _key_kind(data: bytes) -> str | None:
 
 
 def _blocks(text: str) -> list[Span]:
-    """Text blocks that hold a whole private key."""
-    return [(kind, m.start(), m.end()) for m in _BLOCK.finditer(text)
-            if (kind := _key_kind(_decoded(_LINE_END.sub("", m[1]))))]
+    """Text blocks that hold a whole private key, or several, each ending with "="."""
+    found = []
+    for m in _BLOCK.finditer(text):
+        kinds = (_key_kind(_decoded(part)) for part in _LINE_END.sub("", m[1]).split("="))
+        if kind := next(filter(None, kinds), None):
+            found.append((kind, m.start(), m.end()))
+    return found
 
 
 def _encoded_kind(data: bytes) -> str | None:

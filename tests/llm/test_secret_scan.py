@@ -88,3 +88,22 @@ def test_odd_rows(spark):
     got = find_secrets(docs).collect()
     assert len(got) == docs.count() and all(r.spans == "" for r in got)
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_broken_blocks_pass_through(spark):
+    """Made-up key blocks with "=" and other characters at random places."""
+    rng = random.Random(6)
+    good = base64.b64encode(made_up_key()).decode()
+    wrap = lambda body: f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    texts = []
+    for _ in range(300):
+        body = list(good)
+        for _ in range(rng.randrange(1, 4)):
+            body.insert(rng.randrange(len(body)), rng.choice(["=", "==", "\n", "\\n", "A"]))
+        texts.append(wrap("".join(body)) + " password=abcdef0123")
+    padded = base64.b64encode(der(0x30, made_up_key()[4:] + b"\2\1\0")).decode()
+    texts.append(wrap(good.rstrip("=") + "=" + padded))
+    rows = [(k, text, "en", "s", 1) for k, text in enumerate(texts + texts[:2])]
+    got = {r.doc_id: r for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(got) == len(rows) and all(r.n_assign == 1 for k, r in got.items() if k % 301 < 300)
+    assert "private_key" in got[300].spans
