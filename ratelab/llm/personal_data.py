@@ -27,8 +27,8 @@ from ratelab.llm.spans import Span, digest, joined
 from ratelab.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# Token shapes kept in the trained model, most frequent first.
-MODEL_SHAPES = 20_000
+# Symbols that tell token shapes apart.
+SHAPE_SYMBOLS = "@.-+:/"
 # A label is reported when the field gives it at least this probability.
 MIN_PROBABILITY = 0.95
 MESSAGE_ROUNDS = 10
@@ -39,7 +39,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+")
-_SHAPE = re.compile(r"[0-9]+|[A-Za-z]+|[^\x00-\x7f]+")
+_DIGITS = re.compile(r"[0-9]+")
+_LETTERS = re.compile(r"[A-Za-z]")
 _NOT_ALNUM = re.compile(r"[^0-9a-z]+")
 
 
@@ -67,7 +68,8 @@ def pattern_spans(text: str) -> list[Span]:
     """Matches of the four patterns, by kind as in ``KINDS``, then start."""
     found: list[Span] = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -80,9 +82,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _shape(token: str) -> str:
-    shape = _SHAPE.sub(lambda m: f"9{{{len(m[0])}}}" if m[0][0].isdigit() and m[0].isascii()
-                       else "a" if m[0].isascii() else "u", token)
-    return shape if len(shape) <= 60 else "long"
+    """One of about 20,000 shapes: digits and runs of them, up to a limit, letters and symbols."""
+    runs = [len(run) for run in _DIGITS.findall(token)]
+    letters = "a" if _LETTERS.search(token) else "" if token.isascii() else "u"
+    return f"{min(sum(runs), 20)} {min(len(runs), 5)} {letters}" + "".join(x for x in SHAPE_SYMBOLS if x in token)
 
 
 def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
@@ -148,14 +151,11 @@ def _count_rows(counts: Counter) -> pa.RecordBatch:
 
 
 def train(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Log factors from label counts over all documents.
-
-    The model holds at most ``MODEL_SHAPES`` shapes; others count as unknown.
-    """
+    """Log factors from label counts over all documents, one for each possible shape."""
     counts = docs.select("text").mapInArrow(_count, "factor string, y int, z int, n long")
     tables = (counts.groupBy("factor", "y", "z").agg(F.sum("n").alias("n"))
-              .groupBy("factor").agg(F.sum("n").alias("total"), F.collect_list(F.struct("y", "z", "n")).alias("cells"))
-              .orderBy(F.desc("total"), "factor").limit(MODEL_SHAPES + 2).collect())
+              .groupBy("factor").agg(F.collect_list(F.struct("y", "z", "n")).alias("cells"))
+              .collect())
     labels = len(KINDS) + 1
     size = {row.factor: np.zeros((labels, labels)) for row in tables}
     for row in tables:
@@ -197,12 +197,9 @@ def label_probabilities(graph: Graph, model: dict[str, np.ndarray]) -> np.ndarra
     for _ in range(MESSAGE_ROUNDS if len(source) else 0):
         out = _log_sum((belief[source] - messages[back])[:, :, None] + factor, axis=1)
         out -= _log_sum(out, axis=1)[:, None]
-        change = np.abs(out - messages).max()
         messages = 0.5 * messages + 0.5 * out
         belief = own.copy()
         np.add.at(belief, target, messages)
-        if change < 1e-3:
-            break
     return np.exp(belief - _log_sum(belief, axis=1)[:, None]) if len(belief) else belief
 
 

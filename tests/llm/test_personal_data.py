@@ -59,3 +59,11 @@ def test_odd_rows(spark):
     got = find_personal_data(docs).collect()
     assert len(got) == docs.count() and all(r.spans == "" for r in got)
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_very_long_digit_runs(spark):
+    """Made-up addresses with thousands of digits in a part; zeros in front do not count."""
+    texts = ["0" * 5000 + "1.2.3.4", "1.2.3." + "0" * 6000, "1.2.3." + "9" * 6000, "7" * 9000, "1" * 5000 + "." * 5000]
+    rows = [(k, text, "en", "s", 1) for k, text in enumerate(texts * 2)]
+    got = find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_ip) for r in got) == [(k, int(k % 5 < 2)) for k in range(10)]
