@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.stats import two_sided_counts
+from ratelab.session import cut_lineage
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -48,3 +49,42 @@ def one_way_links(links: DataFrame) -> DataFrame:
     return one_way.select(
         F.when(F.col("fwd") == 1, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(F.col("fwd") == 1, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"))
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Links every vertex's larger neighbours to its smallest one."""
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("smallest"))
+    return (both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+            .select(F.col("dst").alias("src"), F.col("smallest").alias("dst")).distinct())
+
+
+def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
+    """Links every vertex and its smaller neighbours to the smallest one (``dst < src``)."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("smallest"))
+    moved = (edges.join(smallest, "src").where(F.col("dst") != F.col("smallest"))
+             .select(F.col("dst").alias("src"), F.col("smallest").alias("dst")))
+    return moved.union(smallest).distinct()
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``user_id``, ``group_id`` (smallest id in the group) and ``group_size``.
+
+    Users are in one group if links of any direction lead from one to the other;
+    a self-link alone makes a group of one.  Two steps take turns until nothing
+    changes: they hang neighbours on ever smaller ids, until each group is a star
+    around its smallest one.  The rounds grow with the logarithm of the longest
+    chain.  Both steps are aggregations whose result is joined back one row per
+    vertex, so adaptive execution can split a vertex with very many links.
+    """
+    linked = edges.where(F.col("src") != F.col("dst"))
+    stars = cut_lineage(linked.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = lambda links: links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    before, now = None, state(stars)
+    while before != now:
+        stars = cut_lineage(_smaller_to_smallest(_to_smallest(stars)))
+        before, now = now, state(stars)
+    groups = cut_lineage(graph_vertices(edges).join(stars.withColumnRenamed("src", "user_id"), "user_id", "left")
+                         .select("user_id", F.coalesce("dst", "user_id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("user_id", "group_id", "group_size")

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from ratelab.session import cut_lineage
 
 # Score at or above which a rating counts as an accept (scale 1-10).
 ACCEPT_THRESHOLD = 6
@@ -105,3 +108,62 @@ def train_test_split(ratings: DataFrame, weights=(0.8, 0.2), seed: int = 42,
     last = F.lit(names[-1])
     fold = last if fold is None else fold.otherwise(last)
     return ratings.withColumn("fold", fold)
+
+
+def unanswered_accepts(log: DataFrame, threshold: int = ACCEPT_THRESHOLD) -> DataFrame:
+    """Accepts of people who never rated back: ``user_id, admirer_id, rating, rated_at``.
+
+    Any event of the user for the admirer is an answer, a withdrawn rating too.
+    Both directions of a pair meet in one aggregation, which has a map-side
+    partial step, instead of a join of the log with itself.
+    """
+    low, high = F.least("from_user_id", "to_user_id"), F.greatest("from_user_id", "to_user_id")
+    forward = F.col("from_user_id") < F.col("to_user_id")
+    latest = lambda direction: F.max_by(
+        F.struct("rated_at", "rating_id", "rating"),
+        F.when(direction, F.struct("rated_at", "rating_id")))
+    pairs = (log.where(F.col("from_user_id") != F.col("to_user_id"))
+             .groupBy(low.alias("low"), high.alias("high"))
+             .agg(latest(forward).alias("by_low"), latest(~forward).alias("by_high")))
+    one_way = pairs.where(F.col("by_low").isNull() != F.col("by_high").isNull())
+    given = F.coalesce("by_low", "by_high")
+    by_low = F.col("by_low").isNotNull()
+    return one_way.where(given["rating"] >= threshold).select(
+        F.when(by_low, F.col("high")).otherwise(F.col("low")).alias("user_id"),
+        F.when(by_low, F.col("low")).otherwise(F.col("high")).alias("admirer_id"),
+        given["rating"].alias("rating"), given["rated_at"].alias("rated_at"))
+
+
+def rerating_changes(log: DataFrame) -> DataFrame:
+    """Per rater: ``n_reratings`` and ``n_changed``, those that changed the score.
+
+    Withdrawn ratings are skipped, so an event is compared with the last score
+    before it.  Events are cut into ranges of the order (pair, time, id), so a
+    pair with very many events spreads over many tasks; where a pair crosses
+    from one range to the next, only the scores at the border meet.  Redelivered
+    copies stand next to each other there and do not count.
+    """
+    pair, time = ["from_user_id", "to_user_id"], ["rated_at", "rating_id"]
+    events = log.where((F.col("from_user_id") != F.col("to_user_id")) & F.col("rating").isNotNull())
+    placed = cut_lineage(events.select(*pair, *time, "rating").repartitionByRange(*pair, *time)
+                         .withColumn("place", F.spark_partition_id()))
+    inside = Window.partitionBy("place", *pair).orderBy(*time)
+    again = F.coalesce(F.col("rating_id") != F.lag("rating_id").over(inside), F.lit(False))
+    changed = F.coalesce(F.col("rating") != F.lag("rating").over(inside), F.lit(False))
+    steps = (placed.withColumns({"again": again, "changed": changed}).groupBy("place", *pair)
+             .agg(F.count_if("again").alias("again"), F.count_if("changed").alias("changed"),
+                  F.min_by("rating", F.struct(*time)).alias("first"), F.max_by("rating", F.struct(*time)).alias("last")))
+    before = F.lag("last").over(Window.partitionBy(*pair).orderBy("place"))
+    return (steps.withColumn("before", before).groupBy("from_user_id")
+            .agg((F.sum("again") + F.count("before")).alias("n_reratings"),
+                 (F.sum("changed") + F.count_if(F.col("before") != F.col("first"))).alias("n_changed")))
+
+
+def rater_consistency(log: DataFrame) -> DataFrame:
+    """Per rater: spread of current scores, and how often a repeated rating changed the score."""
+    spread = current_ratings(log).groupBy("from_user_id").agg(
+        F.count("*").alias("n_rated"), F.stddev_pop("rating").alias("rating_stddev"))
+    again = F.coalesce("n_reratings", F.lit(0)).cast("long")
+    return spread.join(rerating_changes(log), "from_user_id", "left").select(
+        "from_user_id", "n_rated", "rating_stddev", again.alias("n_reratings"),
+        F.when(again > 0, F.col("n_changed") / again).alias("changed_share"))

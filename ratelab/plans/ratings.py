@@ -207,3 +207,30 @@ def mean_absolute_error(spark: SparkSession, base_dir: str) -> DataFrame:
 MEAN_ABSOLUTE_ERROR_SQL = with_ctes(CURRENT_CTE, """
 SELECT avg(abs(c.rating - m.prediction)) AS mae, count(*) AS n FROM cur c
 JOIN (SELECT to_user_id, avg(rating) AS prediction FROM cur GROUP BY 1) m USING (to_user_id)""")
+
+
+def unanswered_accepts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each user, the people who accepted them and whom they have not rated yet."""
+    return R.unanswered_accepts(rating_log(spark, base_dir))
+
+
+UNANSWERED_ACCEPTS_SQL = with_ctes(CURRENT_CTE, """
+SELECT to_user_id AS user_id, from_user_id AS admirer_id, rating, rated_at FROM cur c
+WHERE rating >= 6 AND NOT EXISTS (
+  SELECT 1 FROM rating_log a WHERE a.from_user_id = c.to_user_id AND a.to_user_id = c.from_user_id)""")
+
+
+def rater_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rater: spread of their current scores and share of repeated ratings that changed the score."""
+    return R.rater_consistency(rating_log(spark, base_dir))
+
+
+RATER_CONSISTENCY_SQL = with_ctes(CURRENT_CTE, """
+, steps AS (
+  SELECT from_user_id, rating, lag(rating) OVER (PARTITION BY from_user_id, to_user_id ORDER BY rated_at, rating_id) AS old
+  FROM log WHERE from_user_id <> to_user_id AND rating IS NOT NULL),
+again AS (SELECT from_user_id, count(*) AS n, avg(CASE WHEN rating <> old THEN 1.0 ELSE 0.0 END) AS share
+          FROM steps WHERE old IS NOT NULL GROUP BY 1)
+SELECT from_user_id, count(*) AS n_rated, stddev_pop(rating) AS rating_stddev, coalesce(any_value(n), 0) AS n_reratings,
+       any_value(share) AS changed_share
+FROM cur LEFT JOIN again USING (from_user_id) GROUP BY from_user_id""")
