@@ -39,12 +39,12 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _field(v: Column, key: str) -> Column:
+def json_field(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
 def _has(v: Column, key: str) -> Column:
-    return _field(v, key).isNotNull()
+    return json_field(v, key).isNotNull()
 
 
 def is_json_integer(x: Column) -> Column:
@@ -58,9 +58,9 @@ def parse_rating_message(body: Column) -> Column:
     has_short = _has(v, SHORT_KEYS[0]) & _has(v, SHORT_KEYS[1])
     has_long = _has(v, LONG_KEYS[0]) & _has(v, LONG_KEYS[1])
     one_pair = has_short != has_long
-    src = F.when(has_short, _field(v, SHORT_KEYS[0])).otherwise(_field(v, LONG_KEYS[0]))
-    dst = F.when(has_short, _field(v, SHORT_KEYS[1])).otherwise(_field(v, LONG_KEYS[1]))
-    score = _field(v, RATING_KEY)
+    src = F.when(has_short, json_field(v, SHORT_KEYS[0])).otherwise(json_field(v, LONG_KEYS[0]))
+    dst = F.when(has_short, json_field(v, SHORT_KEYS[1])).otherwise(json_field(v, LONG_KEYS[1]))
+    score = json_field(v, RATING_KEY)
     score_int = F.try_variant_get(score, "$", "int")
     ok = (is_object(v) & one_pair
           & is_json_integer(src) & is_json_integer(dst)
@@ -75,14 +75,15 @@ def parse_rating_message(body: Column) -> Column:
 
 
 def value_kind(x: Column) -> Column:
-    """Coarse JSON kind of a value: int, number, boolean, null or other.
+    """Coarse JSON kind of a value: int, long_int, number, boolean, null or other.
 
-    ``int`` is an integer literal that fits BIGINT; ``number`` any other
-    number (fractions, exponents, integers beyond 64 bits).
+    ``int`` is an integer literal that fits BIGINT, ``long_int`` one of up to 38
+    digits that does not, and ``number`` any other number.
     """
     s = F.schema_of_variant(x)
     return (F.when(F.is_variant_null(x), F.lit("null"))
             .when(s == "BIGINT", F.lit("int"))
+            .when(s.rlike(r"^DECIMAL\(\d+,0\)$") & F.try_variant_get(x, "$", "bigint").isNull(), F.lit("long_int"))
             .when(s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT"), F.lit("number"))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("other")))

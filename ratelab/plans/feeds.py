@@ -301,3 +301,10 @@ def scan_export_files(spark: SparkSession, base_dir: str,
 
 SCAN_EXPORT_FILES_SQL = with_ctes(LINES_CTE, """
 SELECT from_user_id, to_user_id, rating FROM c WHERE ok = 1 AND t <> ''""")
+
+
+def json_messages_to_table(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The JSON messages as a stored table whose columns and types follow the messages."""
+    work = work_dir or scratch_dir(spark, "json-table")
+    parquet_io.write_new(feeds.typed_messages(_messages(spark, base_dir)), f"{work}/messages")
+    return spark.read.parquet(f"{work}/messages")

@@ -9,6 +9,7 @@ from ratelab.operators import profiles as P, ratings as R
 from ratelab.operators.validation import rating_problems
 from ratelab.plans.sql_common import CURRENT_CTE, LOG_CTE, with_ctes
 from ratelab.session import cut_lineage, scratch_dir
+from ratelab.sources import files
 from ratelab.sources.tables import rating_log, read_table
 
 
@@ -170,3 +171,36 @@ SELECT rating_id, reason FROM (
               WHEN from_user_id NOT IN (SELECT user_id FROM profiles)
                 OR to_user_id NOT IN (SELECT user_id FROM profiles) THEN 'unknown_user' END AS reason
   FROM log) t WHERE reason IS NOT NULL""")
+
+
+# Fields and line ends of the profile files.
+PROFILE_FILES = {
+    "profiles": (files.USERS_FIELDS, "\n"),
+    "profile_genders": (files.GENDERS_FIELDS, "\n"),
+    "profile_links": (files.CONNECTIONS_FIELDS, "\n"),
+    "profile_interests": (files.INTERESTS_FIELDS, "\n"),
+    "team_lists": ((files.TEAMS_FIELDS[0], ("league", "string"), files.TEAMS_FIELDS[1]), "\r"),
+}
+
+
+def load_profile_files(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Whole loading job: profile text files into stored tables, and a report of each.
+
+    ``folder`` holds one file or folder per table of ``PROFILE_FILES``; that of the
+    team lists has a folder ``league=<name>`` for each league.  Each file is read
+    once and stored as ``<work_dir>/<table>``, malformed records apart under
+    ``rejected=true``.  The loaded tables are then queried by name: rows loaded and
+    rejected, and distinct ids in the first column.
+    """
+    work = work_dir or scratch_dir(spark, "profile-files")
+    tables = {}
+    for name, (fields, line_end) in PROFILE_FILES.items():
+        records = files.split_delimited(spark, f"{folder}/{name}", fields, line_end=line_end)
+        records.write.mode("errorifexists").partitionBy("rejected").parquet(f"{work}/{name}")
+        stored = spark.read.schema(records.schema).parquet(f"{work}/{name}")
+        tables[name] = stored.where("not rejected").select(*(field for field, _ in fields))
+        tables[f"{name}_rejected"] = stored.where("rejected").select("line")
+    report = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_loaded, (SELECT count(*) FROM {name}_rejected) AS n_rejected, "
+        f"count(DISTINCT {fields[0][0]}) AS n_ids FROM {name}" for name, (fields, _) in PROFILE_FILES.items())
+    return files.sql_query(spark, report, tables)

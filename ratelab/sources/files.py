@@ -17,8 +17,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ratelab.functions.json_fields import is_json_integer, json_field, parse_body
 from ratelab.functions.lines import DIGITS_ONLY
 
 RATINGS_FIELDS = (("from_user_id", "bigint"), ("to_user_id", "bigint"), ("rating", "int"))
@@ -57,6 +57,46 @@ def read_delimited(spark: SparkSession, path: str, fields: Sequence[tuple[str, s
     return parsed.where(checked).select(*[n for n, _ in fields])
 
 
+def write_delimited(rows: DataFrame, path: str, sep: str = ",", line_end: str = "\n",
+                    one_file_per: str | None = None) -> None:
+    """Write rows as delimited text without header, quoting or trimming, to a new folder.
+
+    A null is written as an empty field.  A field that holds ``line_end`` would
+    break its line in two, so it gets the other of the two line ends, which marks
+    the record as malformed for ``split_delimited``.  ``one_file_per`` names a
+    column whose values get a file each instead of a field.
+    """
+    other = "\r" if line_end == "\n" else "\n"
+    fields = [F.replace(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(line_end), F.lit(other))
+              for name in rows.columns if name != one_file_per]
+    line = F.concat_ws(sep, *fields).alias("value")
+    if one_file_per:
+        writer = rows.select(one_file_per, line).repartition(one_file_per).write.partitionBy(one_file_per)
+    else:
+        writer = rows.select(line).write
+    writer.mode("errorifexists").option("lineSep", line_end).text(path)
+
+
+def split_delimited(spark: SparkSession, path: str, fields: Sequence[tuple[str, str]],
+                    sep: str = ",", line_end: str = "\n") -> DataFrame:
+    """Every record of a text file or folder, typed, with its ``line`` and ``rejected``.
+
+    A record is rejected, and its fields are null, if it has more or fewer fields
+    than ``fields``, an empty one, one with a line end in it, or a number that is
+    none.  A field that is not in the lines comes from the names of the folders.
+    """
+    lines = spark.read.option("lineSep", line_end).text(path)
+    inside = [name for name, _ in fields if name not in lines.columns]
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    raw = {name: F.get(parts, inside.index(name)) if name in inside else F.col(name).cast("string") for name, _ in fields}
+    typed = {name: raw[name] if kind == "string" else F.when(raw[name].rlike(r"\A-?[0-9]+\z"), raw[name].try_cast(kind))
+             for name, kind in fields}
+    whole = [typed[name].isNotNull() & ~raw[name].rlike(r"\A\z|[\r\n]") for name, _ in fields]
+    ok = F.coalesce(reduce(lambda a, b: a & b, whole, F.size(parts) == len(inside)), F.lit(False))
+    return lines.select(*(F.when(ok, value).alias(name) for name, value in typed.items()),
+                        F.col("value").alias("line"), (~ok).alias("rejected"))
+
+
 def scan_ratings(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """``from_user_id, to_user_id, rating`` from comma-separated text or gzip."""
     return read_delimited(spark, path, RATINGS_FIELDS, on_error=on_error)
@@ -109,16 +149,13 @@ def scan_ratings_json(spark: SparkSession, path: str,
 
     A record that is not JSON, or lacks a whole number in one of them, fails the job.
     """
-    schema = T.StructType([*(T.StructField(name, T.LongType()) for name in fields),
-                           T.StructField("_corrupt_record", T.StringType())])
-    lines = spark.read.text(path).select(F.from_json("value", schema).alias("r"), "value")
-    whole = F.col("r._corrupt_record").isNull()
-    for name in fields:
-        whole = whole & F.col("r")[name].isNotNull()
+    message = parse_body(F.col("value"))
+    values = [F.when(is_json_integer(value), F.try_variant_get(value, "$", "int" if name == "rating" else "bigint")).alias(name)
+              for name, value in zip(("from_user_id", "to_user_id", "rating"), (json_field(message, key) for key in fields))]
+    lines = spark.read.text(path).select("value", *values)
+    whole = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in lines.columns[1:]))
     failing = F.raise_error(F.concat(F.lit("malformed record: "), F.col("value"))).cast("boolean")
-    checked = lines.where(F.when(F.coalesce(whole, F.lit(False)), F.lit(True)).otherwise(failing))
-    names = ("from_user_id", "to_user_id", "rating")
-    return checked.select(*(F.col("r")[f].cast("int" if n == "rating" else "long").alias(n) for f, n in zip(fields, names)))
+    return lines.where(F.when(whole, F.lit(True)).otherwise(failing)).drop("value")
 
 
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:

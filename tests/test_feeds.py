@@ -99,7 +99,7 @@ def test_json_schema_report(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.col_name: (r.data_type, r.n_present) for r in feeds.json_schema_report(df).collect()}
     assert got == {"a": ("bigint", 2), "b": ("double", 2), "c": ("boolean", 2), "d": ("string", 2),
-                   "e": ("string", 1), "f": ("string", 1), "h": ("double", 1)}
+                   "e": ("string", 1), "f": ("string", 1), "h": ("string", 1)}
 
 
 def test_ratings_to_json_text(spark):
@@ -207,3 +207,46 @@ def test_readers_reject_bad_records(spark, workdir):
         out.write('{"from":1,"to":2,"rating":3}\n{"from":1,\n')
     with pytest.raises(Exception, match="malformed record"):
         files.scan_ratings_json(spark, path).collect()
+    for bad in ('{"from":1,"to":2,"rating":3} junk', '{"from":1,"to":2,"rating":"3"}', '{"from":1,"to":2}'):
+        with open(path, "w") as out:
+            out.write(bad)
+        with pytest.raises(Exception, match="malformed record"):
+            files.scan_ratings_json(spark, path).collect()
+
+
+def test_typed_messages(spark):
+    """Made-up bodies: types follow the values, odd names and bad bodies pass through."""
+    bodies = ['{"id":1,"n":1,"f":1,"t":"7","m":"x","o":{"a":[1,2.5],"b":null},"e":null,"OBJECT<":true,"big":99999999999999999999}',
+              '{"id":2,"n":"22","f":"2.5","t":8.5,"m":3,"o":{"a":[3],"c":"z"},"N":5,"k":9,"q`t":[{"x":1}]}',
+              '{"id":3,"n":null}', '{}', 'not json', '[1]', '{"id":4} junk', '', None]
+    rows_ = [(k, b) for k, b in enumerate(bodies)]
+    got = feeds.typed_messages(spark.createDataFrame(rows_, "k long, body string"))
+    assert dict(got.dtypes) == {
+        "k": "bigint", "id": "bigint", "N": "bigint", "n_2": "bigint", "f": "double", "t": "double", "m": "string",
+        "o": "struct<a:array<double>,b:string,c:string>", "e": "string", "OBJECT<": "boolean", "big": "decimal(20,0)",
+        "k_2": "bigint", "q`t": "array<struct<x:bigint>>"}
+    table = {r.k: r.asDict(True) for r in got.collect()}
+    assert sorted(table) == [0, 1, 2, 3]
+    first, second = table[0], table[1]
+    assert (first["id"], first["f"], first["t"], first["m"], first["OBJECT<"]) == (1, 1.0, 7.0, "x", True)
+    assert first["o"] == {"a": [1.0, 2.5], "b": None, "c": None} and int(first["big"]) == 99999999999999999999
+    assert (second["f"], second["t"], second["m"], second["k_2"], second["q`t"]) == (2.5, 8.5, "3", 9, [{"x": 1}])
+    assert [(r["N"], r["n_2"]) for r in (first, second)] == [(None, 1), (5, 22)]
+    nothing = spark.createDataFrame([(1, "x"), (2, None)], "k long, body string")
+    assert feeds.typed_messages(nothing).columns == ["k"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_delimited_files_round_trip(spark, workdir, line_end):
+    """Made-up names: commas, line ends, nulls and empty ones are set aside, the rest comes back as it was."""
+    good = [(1, " padded "), (1, " padded "), (-2, "O'Neil \"x\""), (3, "Žofie 𝄞"), (2**40, " ")]
+    bad = [(4, None), (5, ""), (6, "a,b"), (7, "a\nb"), (8, "a\rb"), (9, "\r\n"), (None, "x")]
+    path = os.path.join(workdir, "users")
+    files.write_delimited(spark.createDataFrame(good + bad, "user_id long, name string"), path, line_end=line_end)
+    got = files.split_delimited(spark, path, files.USERS_FIELDS, line_end=line_end).collect()
+    assert sorted((r.user_id, r.name) for r in got if not r.rejected) == sorted(good)
+    assert sum(r.rejected for r in got) == len(bad)
+    with open(os.path.join(workdir, "hand.csv"), "w", newline="") as out:
+        out.write(line_end.join(["1,Ann", "x,Bob", "2,Eve,extra", "3", "99999999999999999999,Max", "4,Zoe"]))
+    hand = files.split_delimited(spark, os.path.join(workdir, "hand.csv"), files.USERS_FIELDS, line_end=line_end)
+    assert rows(hand.where("not rejected").select("user_id", "name")) == [(1, "Ann"), (4, "Zoe")]
