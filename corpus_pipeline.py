@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, as a stored
 table, and writes its own; ``run`` applies them all.  A document's columns
 stay the same until the last stage turns texts into token ids.
+
+Null and empty texts fail the quality rules, and an empty table stays empty.
+Of rows that repeat a ``doc_id`` one is kept.  Documents may have further
+columns of any name; null languages and sources are groups of their own.
 """
 
 from __future__ import annotations
@@ -28,19 +32,31 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``.  Texts are shuffled only if an id repeats."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1")
+    if repeated.isEmpty():
+        return docs
+    once = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _without(docs, repeated).unionByName(once)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that fail a quality rule."""
+    """Drop documents that fail a quality rule, and rows that repeat a ``doc_id``."""
+    docs = _without_repeats(docs)
     verdicts = apply_quality_rules(docs, read_table(spark, base_dir, "labels"))
     return _without(docs, verdicts.filter("not kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out runs of lines that an earlier document holds."""
-    changed = remove_repeated_lines(docs)
+    own = "n_removed_lines"  # a column that documents may have, too
+    names = docs.columns
+    changed = remove_repeated_lines(docs.withColumnRenamed(own, "_own_count"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("n_removed_lines") == 0, F.col("n_chars"))
                                      .otherwise(F.char_length("text").cast("long")))
-    return changed.select(*docs.columns)
+    return changed.drop(own).withColumnRenamed("_own_count", own).select(*names)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

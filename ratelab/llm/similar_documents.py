@@ -172,7 +172,9 @@ def described_texts(docs: DataFrame, percent: int, length: int = SHINGLE) -> Dat
     held = blocks.per_block_with(
         texts, blocks.shared_keys(sent), common,
         "block long, text_key long, size long, firsts array<struct<shingle: long, place: int>>")
-    first = held.select("block", "text_key", "size", F.inline("firsts"))
+    # Copies of a text count once, or each would be compared with all the others.
+    first = cut_lineage(held.select("block", "text_key", "size", F.inline("firsts")).groupBy("text_key", "shingle").agg(
+        *(F.min(name).alias(name) for name in ("block", "size", "place"))))
     other = first.select(F.col("shingle").alias("s"), F.col("text_key").alias("k"), F.col("size").alias("n"),
                          F.col("place").alias("p"))
     close = first.join(other, (F.col("shingle") == F.col("s")) & (F.col("text_key") != F.col("k"))
