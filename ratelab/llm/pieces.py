@@ -9,6 +9,7 @@ before it, so common prefixes are scored once.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -23,6 +24,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct words whose pieces a task remembers.
 REMEMBERED_WORDS = 200_000
+# Words with more letters are encoded one by one, in about ten bytes a letter.
+LONG_WORD = 5000
 BYTE_SCORE = -20.0
 
 
@@ -106,10 +109,51 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     return out
 
 
+def encode_long_word(word: str, vocabulary: Vocabulary) -> bytes:
+    """Best pieces of one marked word, as ``encode_words`` gives them.
+
+    Only the scores that a piece still reaches back to are kept, and per letter
+    the length and id of the piece that ends there.
+    """
+    root, bytes_from = vocabulary.trie, vocabulary.bytes_from
+    lengths, pieces = array("i"), array("i")
+    scores, growing = {0: 0.0}, []
+    for at, letter in enumerate(word):
+        best, length, piece, alive = -1e300, 0, 0, []
+        if letter != MARK or at == 0:
+            for begin, node in (*growing, (at, root)):
+                node = node.get(letter)
+                if node is not None:
+                    alive.append((begin, node))
+                    end = node.get("")
+                    if end is not None and scores[begin] + end[1] > best:
+                        best, length, piece = scores[begin] + end[1], at + 1 - begin, end[0]
+        if not alive or alive[-1][0] != at or "" not in alive[-1][1]:
+            spelled = scores[at] + BYTE_SCORE * len(letter.encode())
+            if spelled > best:
+                best, length, piece = spelled, 1, -1
+        lengths.append(length)
+        pieces.append(piece)
+        scores[at + 1] = best
+        growing = alive
+        if at % 1000 == 999:
+            first = min((begin for begin, _ in alive), default=at)
+            scores = {k: score for k, score in scores.items() if k >= first}
+    ids, at = array("i"), len(word)
+    while at:
+        piece = pieces[at - 1]
+        # From the end to the start, so the bytes of a letter come backwards, too.
+        ids.extend([piece] if piece >= 0 else [bytes_from[b] for b in reversed(word[at - 1].encode())])
+        at -= lengths[at - 1]
+    return np.frombuffer(ids, np.int32)[::-1].tobytes()
+
+
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that ``ids`` spell, without the mark put before the first word."""
-    spelled = vocabulary.spelled
-    return b"".join([spelled[k] for k in ids.tolist()])[1:].decode(errors="replace")
+    spelled, parts = vocabulary.spelled, []
+    for low in range(0, len(ids), 100_000):
+        parts.append(b"".join([spelled[k] for k in ids[low:low + 100_000].tolist()]))
+    return b"".join(parts)[1:].decode(errors="replace")
 
 
 class Encoder:
@@ -124,8 +168,9 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = {}
             new = set().union(*marked)
-        self.known.update(encode_words(list(new), self.vocabulary))
-        known = self.known
+        long = {word for word in new if len(word) > LONG_WORD}
+        self.known.update(encode_words(list(new - long), self.vocabulary))
+        known = self.known | {word: encode_long_word(word, self.vocabulary) for word in long} if long else self.known
         return [b"".join([known[word] for word in words]) for words in marked]
 
 
@@ -174,6 +219,27 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, RESULT_SCHEMA)
 
 
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id`` and ``text``, spelled from stored ``token_ids``.
+
+    Gives back what ``encode_documents`` was given.  Null ids give a null text,
+    and ids that the model does not have spell nothing.  Each input row gives one
+    row; other columns are ignored.
+    """
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(vocabulary.value.spelled)
+        for batch in batches:
+            texts = []
+            for row in batch.column("token_ids"):
+                ids = row.values.drop_null().to_numpy() if row.is_valid else None
+                texts.append(None if ids is None else decode(ids[(ids >= 0) & (ids < size)], vocabulary.value))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")
+
+
 def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 

@@ -8,10 +8,8 @@ rejects at most ``MAX_FALSE_REJECTION`` of good documents.  The error level is
 shared by all languages and rules (Bonferroni); along one rule, testing in a
 fixed order until the first failure needs no further correction.
 
-That takes about 1,240 labelled good documents in each of four languages.  A rule
-without such a cutoff uses the strictest one certified to reject at most
-``FEW_LABELS_FALSE_REJECTION``, for which 308 are enough.  More languages need
-slightly more.  With fewer labels a rule rejects nothing.
+That takes about 300 labelled good documents in each of four languages, and
+slightly more with more languages.  With fewer labels a rule rejects nothing.
 
 Everything is computed by Spark expressions.
 """
@@ -23,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.session import cut_lineage
+from ratelab.session import broadcast_if_small, cut_lineage
 from ratelab.sources.tables import read_table
 
 BLANKS = r"[ \t-\r]+"
@@ -34,9 +32,7 @@ MAX_REPEAT_PERCENT = 30
 
 # Largest share of good documents that one rule may reject, and the chance
 # that any certified cutoff breaks it.
-MAX_FALSE_REJECTION = 0.005
-# The same where the labels of a language certify no cutoff at that share.
-FEW_LABELS_FALSE_REJECTION = 0.02
+MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 
 # A document is rejected above the cutoff.  Cutoffs run from lenient to strict.
@@ -127,27 +123,22 @@ def certify(holdout: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION
     """One row per ``lang`` with the strictest certified cutoff of each rule.
 
     ``holdout`` holds the measures of good documents that pass the base rules.
-    Cutoffs certified at ``max_false_rejection`` come before those certified at
-    ``FEW_LABELS_FALSE_REJECTION``.  A rule without either has a null cutoff.
+    A rule without a certified cutoff has a null one.
     """
-    limits = (max_false_rejection, max(max_false_rejection, FEW_LABELS_FALSE_REJECTION))
     steps = [F.struct(F.lit(rule).alias("rule"), F.lit(k).alias("step"), F.lit(cutoff).alias("cutoff"),
                       F.count_if(F.expr(measure) > cutoff).alias("hits"))
              for rule, (measure, cutoffs) in RULES.items() for k, cutoff in enumerate(cutoffs)]
     counted = holdout.groupBy("lang").agg(F.count("*").alias("trials"), F.array(*steps).alias("steps"))
-    languages = holdout.select("lang").distinct().agg((F.count("*") + 1).alias("languages"))
+    languages = holdout.select("lang").distinct().agg(F.count("*").alias("languages"))
     tests = (counted.join(F.broadcast(languages))
              .select("lang", "trials", "languages", F.inline("steps"))
-             .withColumn("passed", F.array(*(
-                 binomial_tail(F.col("hits"), F.col("trials"), limit) <= error_level / (len(RULES) * F.col("languages"))
-                 for limit in limits))))
+             .withColumn("passed", binomial_tail(F.col("hits"), F.col("trials"), max_false_rejection)
+                         <= error_level / (len(RULES) * F.col("languages"))))
     # Rejections only grow along a rule, so the first failure ends it.
-    failed = [F.coalesce(F.min(F.when(~F.col("passed")[k], F.col("step"))), F.lit(10_000)) for k in range(len(limits))]
     last = tests.groupBy("lang", "rule").agg(
-        F.array(*failed).alias("failed"), F.collect_list(F.struct("step", "cutoff")).alias("cutoffs"))
-    cutoff = F.coalesce(*(
-        F.array_min(F.transform(F.filter("cutoffs", lambda c: c["step"] < F.col("failed")[k]), lambda c: c["cutoff"]))
-        for k in range(len(limits))))
+        F.coalesce(F.min(F.when(~F.col("passed"), F.col("step"))), F.lit(10_000)).alias("failed"),
+        F.collect_list(F.struct("step", "cutoff")).alias("cutoffs"))
+    cutoff = F.array_min(F.transform(F.filter("cutoffs", lambda c: c["step"] < F.col("failed")), lambda c: c["cutoff"]))
     return last.select("lang", "rule", cutoff.alias("cutoff")).groupBy("lang").agg(
         *(F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES))
 
@@ -156,7 +147,7 @@ def judge(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """``measured`` (with ``doc_id`` and ``lang``) plus ``kept``."""
     good = labels.filter("quality = 1").select("doc_id").distinct()
     cutoffs = certify(measured.filter("not base_failed").join(good, "doc_id", "left_semi"))
-    cutoffs = F.broadcast(cutoffs.withColumnRenamed("lang", "rule_lang"))
+    cutoffs = broadcast_if_small(cut_lineage(cutoffs.withColumnRenamed("lang", "rule_lang")))
     breaks = [F.coalesce(F.expr(measure) > F.col(f"max_{rule}"), F.lit(False))
               for rule, (measure, _) in RULES.items()]
     broken = breaks[0]

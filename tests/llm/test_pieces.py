@@ -2,11 +2,13 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from ratelab.llm.pieces import BYTE_SCORE, MARK, default_model_file, encode_documents, encode_words, load_vocabulary
+from ratelab.llm.pieces import (BYTE_SCORE, MARK, decode_documents, default_model_file, encode_documents,
+                                encode_long_word, encode_words, load_vocabulary)
 from tests.llm.documents import SCHEMA, prose, sample
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -58,3 +60,26 @@ def test_round_trip_of_odd_texts(spark):
             assert got[k].round_trip and got[k].n_tokens == len(got[k].token_ids)
             assert model.decode(list(got[k].token_ids)) == text
     assert encode_documents(spark.createDataFrame([], SCHEMA), default_model_file()).count() == 0
+
+
+def test_long_words_in_little_memory():
+    vocabulary, rng = load_vocabulary(default_model_file()), random.Random(7)
+    words = [MARK + "".join(rng.choice("thanerioñ梦\n.") for _ in range(n)) for n in (1, 30, 3000)] + [MARK + "a" * 2500, MARK]
+    assert {word: encode_long_word(word, vocabulary) for word in words} == encode_words(words, vocabulary)
+    long = MARK + "".join(rng.choice("thanerio") for _ in range(200_000))
+    tracemalloc.start()
+    encode_long_word(long, vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(long)
+
+
+def test_stored_ids_give_the_texts_back(spark):
+    texts = [r[1] for r in sample(15)] + ["x" * 12_000 + " y", " ", None]
+    rows = [(k, t, "en", "s", 1) for k, t in enumerate(texts)]
+    rows += rows[:3]
+    encoded = encode_documents(spark.createDataFrame(rows, SCHEMA), default_model_file()).selectExpr("*", "'clash' as text")
+    got = decode_documents(encoded, default_model_file()).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([r[:2] for r in rows], key=str)
+    odd = spark.createDataFrame([(1, [-5, 10**9]), (2, []), (3, [None])], "doc_id long, token_ids array<int>")
+    assert {r.text for r in decode_documents(odd, default_model_file()).collect()} == {""}

@@ -44,7 +44,7 @@ def test_cutoffs_spare_good_documents(spark):
     assert all(v is None for k, v in cutoffs["xx"].asDict().items() if k != "lang")
 
 
-def test_few_labels_certify_a_wider_limit(spark):
+def test_few_labels_certify_cutoffs(spark):
     """Made-up measures: a language with 320 good texts gets cutoffs, one with 250 none."""
     rows = ([("en", 100, 500, k % 41, 0, 0) for k in range(4000)] + [("de", 100, 500, k % 41, 0, 0) for k in range(320)]
             + [("xx", 100, 500, 0, 0, 0)] * 250)
