@@ -21,11 +21,11 @@ from ratelab.sources.tables import read_table
 
 NEIGHBOURS = 10
 QUERY_STEP = 100
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 8192
 QUERY_BLOCK = 512
 DEGREE = 32
 BEAM = 64
-QUERY_BEAM = 256
+QUERY_BEAM = 128
 RELAXATION = 1.2
 _EXPANDED = 4
 
@@ -40,9 +40,11 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, start: int, queries: np.
                 beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest vectors found for each query, and squared distances.
 
-    All queries walk in step; each step follows the nearest open vectors.
+    All queries walk in step; each step follows the nearest open vectors.  The
+    distance to a vector is computed once per query at most.
     """
     count = len(queries)
+    norms, query_norms = (vectors**2).sum(axis=1), (queries**2).sum(axis=1)
     ids = np.zeros((count, beam), dtype=np.int64)
     far = np.full((count, beam), np.inf, dtype=vectors.dtype)
     closed = np.ones((count, beam), dtype=bool)
@@ -63,7 +65,9 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, start: int, queries: np.
         fresh = ~seen[rows[:, None], near]
         fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
         seen[rows[:, None], near] = True
-        found = np.where(fresh, _squares(queries[rows], vectors[near]), np.inf)
+        found = np.full(near.shape, np.inf, dtype=vectors.dtype)
+        query, new = rows[np.nonzero(fresh)[0]], near[fresh]
+        found[fresh] = np.maximum(query_norms[query] + norms[new] - 2 * np.einsum("nd,nd->n", queries[query], vectors[new]), 0)
         every = np.concatenate([far[rows], found], axis=1)
         best = np.argsort(every, axis=1, kind="stable")[:, :beam]
         far[rows] = np.take_along_axis(every, best, 1)
