@@ -34,7 +34,7 @@ FREQUENT_SHINGLES = 262_144
 FREQUENT_FROM = 20
 # Texts in one part of a cluster, and how many of its most typical texts every
 # part holds besides.
-CLUSTER_TEXTS = 300
+CLUSTER_TEXTS = 600
 CORE_TEXTS = 50
 
 
