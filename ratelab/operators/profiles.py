@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ratelab.functions.text import GENDER_CODES, clean_gender, norm_team_name
 from ratelab.operators.ratings import is_accept
@@ -163,3 +166,26 @@ def shared_interest_acceptance(current: DataFrame, interests: DataFrame,
     return tagged.groupBy(shared.cast("int").alias("shared")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg(is_accept().cast("double")).alias("accept_share"))
+
+
+def between_fans(edges: DataFrame, interests: DataFrame, teams: DataFrame) -> DataFrame:
+    """The edges ``(src, dst)`` whose two users follow the same team in a league."""
+    followed = user_teams(interests, teams)
+    same = reduce(Column.__or__, (F.col(f"a.{lg}_team_id") == F.col(f"b.{lg}_team_id") for lg, _ in LEAGUE_COLUMNS))
+    return (edges.join(followed.alias("a"), F.col("src") == F.col("a.user_id"))
+            .join(followed.alias("b"), F.col("dst") == F.col("b.user_id")).where(same).select("src", "dst"))
+
+
+def top_rated_by_gender(current: DataFrame, genders: DataFrame, k: int = 10, min_raters: int = 20) -> DataFrame:
+    """The ``k`` best-rated users of each gender code, of those with enough raters.
+
+    Ties go to the user with more raters, then to the smaller id.  Each task keeps
+    only its own best ``k`` per code before the shuffle.
+    """
+    rated = (current.groupBy("to_user_id").agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("n_raters"))
+             .where(F.col("n_raters") >= min_raters))
+    coded = rated.join(gender_codes(genders), F.col("to_user_id") == F.col("user_id"), "left").withColumn(
+        "gender", F.coalesce("gender", F.lit("U")))
+    place = F.row_number().over(Window.partitionBy("gender").orderBy(F.desc("avg_rating"), F.desc("n_raters"), "to_user_id"))
+    return (coded.withColumn("position", place).where(F.col("position") <= k)
+            .select("gender", "position", "to_user_id", "avg_rating", "n_raters"))

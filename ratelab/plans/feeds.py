@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab.operators import ratings as R, stats
+from ratelab.operators.reconcile import contradicting_ratings
 from ratelab.plans.sql_common import LOG_CTE, with_ctes
 from ratelab.session import cut_lineage, scratch_dir
 from ratelab.sources import feeds, parquet_io
@@ -308,3 +309,25 @@ def json_messages_to_table(spark: SparkSession, base_dir: str, work_dir: str | N
     work = work_dir or scratch_dir(spark, "json-table")
     parquet_io.write_new(feeds.typed_messages(_messages(spark, base_dir)), f"{work}/messages")
     return spark.read.parquet(f"{work}/messages")
+
+
+def reconcile_rating_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole audit job: pairs for which the log, the CSV exports and the JSON messages differ."""
+    return contradicting_ratings({
+        "log": (rating_log(spark, base_dir), ("rated_at", "rating_id")),
+        "csv": (feeds.scan_rating_lines(_lines(spark, base_dir)), ("file_name", "line_no")),
+        "json": (feeds.scan_rating_json(_messages(spark, base_dir)), ("received_at", "msg_id"))})
+
+
+RECONCILE_RATING_SOURCES_SQL = with_ctes(LINES_CTE + ",\n" + MESSAGES_CTE, """
+, said AS (
+  SELECT from_user_id, to_user_id, rating, 'log' AS source, row_number() OVER (
+    PARTITION BY from_user_id, to_user_id ORDER BY rated_at DESC, rating_id DESC) AS age FROM rating_log
+  UNION ALL SELECT from_user_id, to_user_id, rating, 'csv', row_number() OVER (
+    PARTITION BY from_user_id, to_user_id ORDER BY file_name DESC, line_no DESC) FROM c WHERE ok = 1
+  UNION ALL SELECT f, t, r, 'json', row_number() OVER (PARTITION BY f, t ORDER BY received_at DESC, msg_id DESC) FROM (
+    SELECT CAST(CAST(fj AS VARCHAR) AS BIGINT) AS f, CAST(CAST(tj AS VARCHAR) AS BIGINT) AS t,
+           CAST(CAST(rj AS VARCHAR) AS INTEGER) AS r, received_at, msg_id FROM v WHERE ok))
+SELECT from_user_id, to_user_id, max(rating) FILTER (source = 'log') AS log_rating,
+       max(rating) FILTER (source = 'csv') AS csv_rating, max(rating) FILTER (source = 'json') AS json_rating
+FROM said WHERE age = 1 GROUP BY 1, 2 HAVING count(DISTINCT rating) > 1""")

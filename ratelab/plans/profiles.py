@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.operators import profiles as P, ratings as R
+from ratelab.operators import erasure, profiles as P, publishing, ratings as R
 from ratelab.operators.validation import rating_problems
 from ratelab.plans.sql_common import CURRENT_CTE, LOG_CTE, with_ctes
 from ratelab.session import cut_lineage, scratch_dir
@@ -204,3 +204,47 @@ def load_profile_files(spark: SparkSession, folder: str, work_dir: str | None =
         f"SELECT '{name}' AS table_name, count(*) AS n_loaded, (SELECT count(*) FROM {name}_rejected) AS n_rejected, "
         f"count(DISTINCT {fields[0][0]}) AS n_ids FROM {name}" for name, (fields, _) in PROFILE_FILES.items())
     return files.sql_query(spark, report, tables)
+
+
+def top_rated_users_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-rated users of each gender code, of those rated by at least 20 people."""
+    return P.top_rated_by_gender(R.current_ratings(rating_log(spark, base_dir)), _t(spark, base_dir, "profile_genders"))
+
+
+TOP_RATED_USERS_BY_GENDER_SQL = with_ctes(CURRENT_CTE + ",\n" + CODES_CTE, """
+, rated AS (SELECT to_user_id, avg(rating) AS avg_rating, count(*) AS n_raters FROM cur GROUP BY 1 HAVING count(*) >= 20),
+placed AS (SELECT coalesce(gender, 'U') AS gender, row_number() OVER (
+                    PARTITION BY coalesce(gender, 'U') ORDER BY avg_rating DESC, n_raters DESC, to_user_id) AS position,
+                  to_user_id, avg_rating, n_raters FROM rated LEFT JOIN codes ON user_id = to_user_id)
+SELECT * FROM placed WHERE position <= 10""")
+
+# The columns of each table that name users.
+USER_COLUMNS = {
+    "rating_log": ("from_user_id", "to_user_id"),
+    "profile_genders": ("user_id",),
+    "profile_links": ("src", "dst"),
+    "profile_interests": ("user_id",),
+}
+
+
+def erase_deleted_profiles(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Whole erasure job: store each table without rows about users whose profile was deleted."""
+    tables = {name: (_t(spark, base_dir, name), columns) for name, columns in USER_COLUMNS.items()}
+    return erasure.erase_missing_users(spark, tables, _t(spark, base_dir, "profiles"), work_dir or scratch_dir(spark, "erased"))
+
+
+ERASE_DELETED_PROFILES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, count(*) FILTER (NOT gone) AS n_kept, count(*) FILTER (gone) AS n_removed, (
+         SELECT count(DISTINCT u) FROM (SELECT unnest([{", ".join(columns)}]) AS u FROM {name})
+         WHERE u NOT IN (SELECT user_id FROM profiles)) AS n_users
+FROM (SELECT {" OR ".join(f"{c} NOT IN (SELECT user_id FROM profiles)" for c in columns)} AS gone FROM {name})"""
+    for name, columns in USER_COLUMNS.items())
+
+
+def publish_ratings_dataset(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Whole export job: ratings and gender files with new user numbers, and who got which."""
+    work = work_dir or scratch_dir(spark, "published")
+    published = cut_lineage(publishing.publishable_ratings(R.current_ratings(rating_log(spark, base_dir))))
+    users = cut_lineage(publishing.numbered_users(published, _t(spark, base_dir, "profile_genders")))
+    publishing.publish_ratings(published, users, work)
+    return users

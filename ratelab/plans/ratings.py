@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.operators import filters, ratings as R, stats
+from ratelab.operators import activity, filters, ratings as R, stats
 from ratelab.plans.sql_common import CURRENT_CTE, LOG_CTE, with_ctes
 from ratelab.sources.tables import rating_log
 
@@ -234,3 +234,34 @@ again AS (SELECT from_user_id, count(*) AS n, avg(CASE WHEN rating <> old THEN 1
 SELECT from_user_id, count(*) AS n_rated, stddev_pop(rating) AS rating_stddev, coalesce(any_value(n), 0) AS n_reratings,
        any_value(share) AS changed_share
 FROM cur LEFT JOIN again USING (from_user_id) GROUP BY from_user_id""")
+
+
+def busiest_hour_per_rater(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most ratings each rater gave within 60 minutes, which shows scripted accounts."""
+    return activity.busiest_spans(_log(spark, base_dir), 60)
+
+
+BUSIEST_HOUR_PER_RATER_SQL = with_ctes(LOG_CTE, """
+, spans AS (
+  SELECT a.from_user_id, a.rated_at, count(*) AS n_ratings, count(DISTINCT b.to_user_id) AS n_people
+  FROM (SELECT DISTINCT from_user_id, rated_at FROM log) a JOIN log b ON a.from_user_id = b.from_user_id
+    AND b.rated_at >= a.rated_at AND b.rated_at < a.rated_at + INTERVAL 60 MINUTE
+  GROUP BY 1, 2)
+SELECT from_user_id, n_ratings, rated_at AS started_at, n_people FROM spans
+QUALIFY row_number() OVER (PARTITION BY from_user_id ORDER BY n_ratings DESC, rated_at) = 1""")
+
+
+def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the raters who started in a month, how many were still rating in each later month."""
+    return activity.rater_retention(rating_log(spark, base_dir))
+
+
+RATER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT from_user_id, date_trunc('month', rated_at)::DATE AS month FROM rating_log),
+started AS (SELECT from_user_id, min(month) AS cohort_month FROM active GROUP BY 1),
+cohorts AS (SELECT cohort_month, count(*) AS n_raters FROM started GROUP BY 1),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM active)
+SELECT c.cohort_month, date_diff('month', c.cohort_month, m.month)::INT AS month_no, c.n_raters,
+       count(a.from_user_id) AS n_active, count(a.from_user_id) / c.n_raters AS retention
+FROM cohorts c JOIN months m ON m.month >= c.cohort_month JOIN started s ON s.cohort_month = c.cohort_month
+LEFT JOIN active a ON a.from_user_id = s.from_user_id AND a.month = m.month GROUP BY 1, 2, 3"""
