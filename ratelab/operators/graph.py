@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.stats import two_sided_counts
-from ratelab.session import cut_lineage
+from ratelab.session import cut_lineage, stored
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -78,11 +78,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     vertex, so adaptive execution can split a vertex with very many links.
     """
     linked = edges.where(F.col("src") != F.col("dst"))
-    stars = cut_lineage(linked.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    stars = stored(linked.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     state = lambda links: links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
     before, now = None, state(stars)
     while before != now:
-        stars = cut_lineage(_smaller_to_smallest(_to_smallest(stars)))
+        stars = stored(_smaller_to_smallest(_to_smallest(stars)))
         before, now = now, state(stars)
     groups = cut_lineage(graph_vertices(edges).join(stars.withColumnRenamed("src", "user_id"), "user_id", "left")
                          .select("user_id", F.coalesce("dst", "user_id").alias("group_id")))

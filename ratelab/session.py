@@ -85,6 +85,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str = "rounds") -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, with its real size.
+
+    A checkpoint keeps the size that was estimated for its plan, which for a join is
+    the product of both sides.  In a loop that joins a table with itself the digits
+    of that number double every round, until it fills the memory of Spark's driver.
+    Such loops store their rounds instead.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage_by_key(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition ``df`` by ``keys``, materialise it and drop its lineage.
 

@@ -88,3 +88,10 @@ def test_long_chain_and_huge_group_need_few_rounds(spark, monkeypatch):
     got = G.connected_groups(spark.createDataFrame(chain + hub, "src long, dst long")).groupBy("group_id", "group_size").count().collect()
     assert sorted(map(tuple, got)) == [(0, 3000, 3000), (5000, 3001, 3001)]
     assert len(steps) <= 12
+
+
+def test_size_estimates_stay_small_over_rounds(spark):
+    """A made-up chain takes many rounds; the planner's size of the result must not grow with each."""
+    chain = spark.createDataFrame([(k, k + 1) for k in range(700)], "src long, dst long")
+    size = G.connected_groups(chain)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size < 10 ** 100
