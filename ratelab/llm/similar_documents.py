@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratelab.llm import blocks
 from ratelab.llm.textwords import U64, column_words, mix, sequence_names
-from ratelab.session import broadcast_if_small, cut_lineage
+from ratelab.session import broadcast_if_small, cut_lineage, stored
 from ratelab.sources.tables import read_table
 
 SHINGLE = 4
@@ -232,14 +232,14 @@ def components(links: DataFrame) -> DataFrame:
     Every round each node takes the smallest root around it, then the root's
     own root, so long chains shorten quickly.
     """
-    both = cut_lineage(links.union(links.select("b", "a")).distinct())
+    both = stored(links.union(links.select("b", "a")).distinct())
     roots = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-    roots = cut_lineage(roots.select("node", F.least("node", "root").alias("root")))
+    roots = stored(roots.select("node", F.least("node", "root").alias("root")))
     while True:
         near = (both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near")))
         better = roots.join(near, F.col("node") == F.col("a")).select("node", "root", F.least("root", "near").alias("best"))
         jump = better.select(F.col("node").alias("through"), F.col("best").alias("further"))
-        stepped = cut_lineage(better.join(jump, F.col("best") == F.col("through"), "left").select(
+        stepped = stored(better.join(jump, F.col("best") == F.col("through"), "left").select(
             "node", F.least("best", F.coalesce("further", "best")).alias("best"), "root"))
         moved = stepped.filter("best < root").limit(1).count()
         roots = stepped.select("node", F.col("best").alias("root"))
