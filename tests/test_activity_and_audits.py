@@ -6,9 +6,10 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from ratelab.operators import activity, erasure, publishing
+from ratelab.operators import activity, erasure, publishing, similar_users
 from ratelab.operators.reconcile import contradicting_ratings
 from ratelab.operators.similar_users import also_accepted
 
@@ -108,3 +109,14 @@ def test_contradictions_compare_last_ratings(spark):
                                    "b": table([(1, 2, 4, 9), (5, 6, 2, 1), (8, 8, 99, 1)]),
                                    "c": table([(1, 2, 4, 1), (5, 6, 3, 1)])})
     assert sorted(map(tuple, found.collect())) == [(5, 6, None, 2, 3), (8, 8, 0, 99, None)]
+
+
+def test_common_raters_are_counted_across_pieces(monkeypatch):
+    """Made-up lists of accepted users: small pieces give the same neighbours as one large piece."""
+    rng = random.Random(7)
+    lists = pa.table({"accepted": pa.array([rng.sample(range(30), rng.randrange(1, 12)) for _ in range(80)], pa.list_(pa.int32()))})
+    users = pa.table({"part": [0], "user": [[100 + u for u in range(30)]], "n": [[40 + u % 3 for u in range(30)]], "mask": [[u % 4 for u in range(30)]]})
+    near = lambda: similar_users._nearest(2, 4)((pa.scalar(1),), lists, users)
+    whole = near()
+    monkeypatch.setattr(similar_users, "PAIRS_AT_ONCE", 25)
+    assert near() == whole and whole.num_rows == 15 * 4
