@@ -9,7 +9,7 @@ cell's share of tokens to keep as the probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelab.llm.textwords import column_words
-from ratelab.session import broadcast_if_small, cut_lineage
+from ratelab.session import broadcast_if_small, cut_lineage, stored
 from ratelab.sources.tables import read_table
 
 MARGINS = ("source", "lang", "topic")
@@ -32,9 +32,8 @@ PATIENCE = 2 * ROUNDS_PER_JOB
 # Up to so many cells are fitted by one task; more are shuffled.
 ONE_TASK_CELLS = 200_000
 SEED = 20
-# Topics are groups of texts with similar words, found on about so many texts.
+# Topics are groups of texts with similar words.
 TOPICS = 12
-TOPIC_SAMPLE = 20_000
 TOPIC_FEATURES = 512
 TOPIC_ROUNDS = 10
 
@@ -47,45 +46,85 @@ def _features(texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.log1p(np.bincount(place, minlength=len(texts) * TOPIC_FEATURES)).reshape(-1, TOPIC_FEATURES).astype(np.float32)
 
 
-def _centres(features: np.ndarray, topics: int) -> np.ndarray:
-    """Weights with which a text's features tell its nearest cluster (spherical k-means)."""
-    rarity = np.log((len(features) + 1) / ((features > 0).sum(axis=0) + 1)) + 1e-3
-    points = features * rarity
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    random = np.random.default_rng(SEED)
-    centres = points[:1]
-    while len(centres) < topics:  # far points are likelier to start a cluster
-        far = np.maximum(1 - (points @ centres.T).max(axis=1), 0)
-        if far.sum() < 1e-3:
+def _points(batch: pa.RecordBatch, rarity: np.ndarray) -> np.ndarray:
+    """Stored features as vectors of length 1, rare words first."""
+    points = np.frombuffer(b"".join(batch["features"].to_pylist()), np.float32).reshape(-1, TOPIC_FEATURES) * rarity
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _totals(features: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of the ``size`` numbers that ``work`` gives for a batch."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((work(batch) for batch in batches if batch.num_rows), np.zeros(size))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "value"])
+
+    sums = features.mapInArrow(scan, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
+    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
+    return total
+
+
+def _start(features: DataFrame, rarity: np.ndarray, centres: np.ndarray) -> np.ndarray | None:
+    """A random text to start a cluster, likelier far from the others; none if all are near."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch for batch in batches if batch.num_rows):
+            points = _points(batch, rarity)
+            far = 1 - (points @ centres.T).max(axis=1) if len(centres) else np.ones(len(points))
+            order = np.log(batch["chance"].to_numpy()) / np.maximum(far, 1e-9)
+            best = np.where(far > 1e-5, order, -np.inf).argmax()
+            if far[best] > 1e-5:
+                yield pa.RecordBatch.from_arrays([pa.array([order[best]]), pa.array([points[best].astype(np.float64).tobytes()])], ["first", "point"])
+
+    chance = (F.pmod(F.xxhash64(F.lit(SEED + len(centres)), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    found = features.select("features", chance.alias("chance")).mapInArrow(scan, "first double, point binary")
+    chosen = found.orderBy(F.desc("first"), "point").first()
+    return chosen and np.frombuffer(chosen.point)
+
+
+def _centres(features: DataFrame, topics: int) -> np.ndarray:
+    """Weights with which a text's features tell its nearest cluster (spherical k-means over all texts)."""
+    def present(batch: pa.RecordBatch) -> np.ndarray:
+        found = _points(batch, np.float32(1)) > 0
+        return np.append(found.sum(axis=0), len(found))
+
+    *texts, count = _totals(features, present, TOPIC_FEATURES + 1)
+    rarity = (np.log((count + 1) / (np.array(texts) + 1)) + 1e-3).astype(np.float32)
+    centres = np.zeros((0, TOPIC_FEATURES))
+    while len(centres) < topics and (start := _start(features, rarity, centres)) is not None:
+        centres = np.vstack([centres, start])
+    for _ in range(TOPIC_ROUNDS if len(centres) > 1 else 0):
+        def summed(batch: pa.RecordBatch, centres: np.ndarray = centres) -> np.ndarray:
+            points = _points(batch, rarity)
+            own = (points @ centres.T).argmax(axis=1)
+            return ((own == np.arange(len(centres))[:, None]).astype(np.float64) @ points).ravel()
+
+        sums = _totals(features, summed, centres.size).reshape(centres.shape)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(length > 0, sums / np.maximum(length, 1e-300), centres)
+        still, centres = np.allclose(moved, centres, atol=1e-6), moved
+        if still:
             break
-        centres = np.vstack([centres, points[random.choice(len(points), p=far / far.sum())]])
-    for _ in range(TOPIC_ROUNDS):
-        own = (points @ centres.T).argmax(axis=1)
-        sums = np.array([points[own == k].sum(axis=0) if (own == k).any() else centre for k, centre in enumerate(centres)])
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres * rarity
+    return centres * rarity if len(centres) else np.zeros((1, TOPIC_FEATURES))
 
 
-def with_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> DataFrame:
+def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``doc_id, text, source, lang`` and ``topic``, the group whose words are most like the text's.
 
-    Groups are clusters of hashed, weighted word counts.  They are fitted on about
-    ``sample`` texts, those with the smallest hashed ids; every text is then
-    assigned to one.  Texts without words have a null topic.
+    Groups are clusters of hashed, weighted word counts, fitted on all texts; their
+    features are stored once and read in every round.  Texts without words have a
+    null topic.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x for low in range(0, batch.num_rows, 1000) for x in _features(batch["text"].slice(low, 1000))]
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found if x.any()], pa.binary())], ["features"])
-
-    def fit(table: pa.Table) -> pa.Table:
-        features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, TOPIC_FEATURES)
-        return pa.table({"centres": pa.array([_centres(features, topics).astype(np.float64).tobytes()], pa.binary())})
-
-    end = (1 << 40) * sample // max(docs.count(), sample)
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < end).select("text")
-    fitted = chosen.mapInArrow(describe, "features binary").groupBy().applyInArrow(fit, "centres binary").collect()
-    centres = np.frombuffer(fitted[0].centres).reshape(-1, TOPIC_FEATURES) if fitted else np.zeros((1, TOPIC_FEATURES))
+        for whole in batches:
+            for low in range(0, whole.num_rows, 1000):
+                batch = whole.slice(low, 1000)
+                found = _features(batch["text"])
+                some = found.any(axis=1)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(pa.array(some)), pa.array([x.tobytes() for x in found[some]], pa.binary())],
+                                                 ["doc_id", "features"])
+
+    centres = _centres(stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, features binary"), "features"), topics)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ratelab.llm import mixing
 from ratelab.llm.mixing import FLATTENING, MARGINS, mix_documents, rake, with_topics
 from tests.llm.documents import SCHEMA, sample
 
@@ -76,3 +77,12 @@ def test_topics_follow_words_not_length(spark):
     topics = [{r.topic for r in got if r.doc_id % 2 == side and r.doc_id < 900} for side in (0, 1)]
     assert len(topics[0]) == len(topics[1]) == 1 and topics[0] != topics[1]
     assert [r.topic for r in got if r.doc_id == 900] == [None]
+
+
+def test_topics_are_fitted_on_every_text(spark, monkeypatch):
+    """Made-up texts: the number of texts that topics are learned from is that of all with words."""
+    learned = []
+    fit = mixing._centres
+    monkeypatch.setattr(mixing, "_centres", lambda features, topics: learned.append(features.count()) or fit(features, topics))
+    rows = [(k, f"w{k % 7} w{k % 5}" if k % 10 else " ", "en", "s", 1) for k in range(30_000)]
+    assert with_topics(spark.createDataFrame(rows, SCHEMA), topics=2).count() == 30_000 and learned == [27_000]
