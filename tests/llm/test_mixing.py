@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ratelab.llm import mixing
 from ratelab.llm.mixing import FLATTENING, MARGINS, mix_documents, rake, with_topics
 from tests.llm.documents import SCHEMA, sample
@@ -86,3 +87,12 @@ def test_topics_are_fitted_on_every_text(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_centres", lambda features, topics: learned.append(features.count()) or fit(features, topics))
     rows = [(k, f"w{k % 7} w{k % 5}" if k % 10 else " ", "en", "s", 1) for k in range(30_000)]
     assert with_topics(spark.createDataFrame(rows, SCHEMA), topics=2).count() == 30_000 and learned == [27_000]
+
+
+def test_the_pipeline_learns_topics_from_every_text(spark, workdir, monkeypatch):
+    """Made-up texts, more than 20,000 of them with words."""
+    learned = []
+    fit = mixing._centres
+    monkeypatch.setattr(mixing, "_centres", lambda features, topics: learned.append(features.count()) or fit(features, 2))
+    docs = spark.createDataFrame([(k, f"w{k % 7} w{k % 5}", "en", "s", 1) for k in range(25_000)], SCHEMA)
+    assert 0 < corpus_pipeline.mix_sources(spark, docs, workdir).count() < 25_000 and learned == [25_000]
