@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelab.operators import activity, filters, ratings as R, stats
 from ratelab.plans.sql_common import CURRENT_CTE, LOG_CTE, with_ctes
+from ratelab.session import tasks_for
 from ratelab.sources.tables import rating_log
 
 
@@ -72,7 +73,7 @@ SELECT rating, count(*) AS ct FROM log GROUP BY rating""")
 
 def daily_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: ratings, distinct raters, distinct rated users, mean score."""
-    return stats.daily_activity(_log(spark, base_dir))
+    return stats.daily_activity(_log(spark, base_dir), tasks_for(rating_log(spark, base_dir)))
 
 
 DAILY_RATING_ACTIVITY_SQL = with_ctes(LOG_CTE, """
