@@ -12,7 +12,7 @@ from ratelab.session import cut_lineage
 MICROS_PER_MINUTE = 60_000_000
 
 
-def busiest_spans(log: DataFrame, minutes: int = 60) -> DataFrame:
+def busiest_spans(log: DataFrame, minutes: int = 60, tasks: int | None = None) -> DataFrame:
     """Per rater the span of ``minutes`` with the most events, the earliest if several.
 
     ``log`` has one row per event.  A span starts at an event and ends before the
@@ -22,19 +22,21 @@ def busiest_spans(log: DataFrame, minutes: int = 60) -> DataFrame:
     Events are counted up in order of time.  A span's number is the count at its
     end less the count before its start, so long and short spans cost the same.
     Each UTC day of a rater is counted apart, together with the first ``minutes`` of
-    the next, so one rater with very many events fills many tasks.
+    the next, so one rater with very many events fills many tasks.  ``tasks`` says
+    among how many these days are dealt; more of them keep each one's memory small.
     """
     length = minutes * MICROS_PER_MINUTE
     if not 0 < length <= MICROS_PER_DAY:
         raise ValueError("minutes must be between 1 and a day")
-    events = log.select("from_user_id", "to_user_id", F.unix_micros("rated_at").alias("at"))
-    moments = events.groupBy("from_user_id", "at").agg(F.count("*").alias("n"))
     day = F.floor(F.col("at") / F.lit(MICROS_PER_DAY))
     early = F.pmod("at", F.lit(MICROS_PER_DAY)) < length
     days = F.array_compact(F.array(day, F.when(early, day - 1)))
+    events = (log.select("from_user_id", "to_user_id", F.unix_micros("rated_at").alias("at"))
+              .select("*", F.explode(days).alias("day")))
+    events = events.repartition(tasks, "from_user_id", "day") if tasks else events
+    moments = events.groupBy("from_user_id", "day", "at").agg(F.count("*").alias("n"))
     by_day = Window.partitionBy("from_user_id", "day")
-    counted = (moments.select("*", F.explode(days).alias("day"))
-               .withColumn("before", F.sum("n").over(by_day.orderBy("at")) - F.col("n")))
+    counted = moments.withColumn("before", F.sum("n").over(by_day.orderBy("at")) - F.col("n"))
     # An event adds to the count at its time; its span reads the count at its end.
     adds = F.struct("at", "n", F.lit(None).cast("long").alias("start"))
     reads = F.struct((F.col("at") + length).alias("at"), F.lit(0).cast("long").alias("n"), F.col("at").alias("start"))
@@ -43,8 +45,11 @@ def busiest_spans(log: DataFrame, minutes: int = 60) -> DataFrame:
     in_order = by_day.orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
     spans = marks.withColumn("n_ratings", F.sum("n").over(in_order) - F.col("before")).where("start is not null")
     best = (spans.groupBy("from_user_id").agg(F.max(F.struct("n_ratings", (-F.col("start")).alias("earliest"))).alias("best"))
-            .select("from_user_id", "best.n_ratings", (-F.col("best.earliest")).alias("start")))
-    inside = events.join(best, "from_user_id").where(F.col("at").between(F.col("start"), F.col("start") + length - 1))
+            .select("from_user_id", "best.n_ratings", (-F.col("best.earliest")).alias("start"))
+            .withColumn("day", F.floor(F.col("start") / F.lit(MICROS_PER_DAY))))
+    # The day of a span holds all its events, those after midnight too.
+    inside = events.join(best, ["from_user_id", "day"]).where(
+        F.col("at").between(F.col("start"), F.col("start") + length - 1))
     return (inside.groupBy("from_user_id", "n_ratings", "start").agg(F.count_distinct("to_user_id").alias("n_people"))
             .select("from_user_id", "n_ratings", F.timestamp_micros("start").alias("started_at"), "n_people"))
 

@@ -239,7 +239,7 @@ FROM cur LEFT JOIN again USING (from_user_id) GROUP BY from_user_id""")
 
 def busiest_hour_per_rater(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most ratings each rater gave within 60 minutes, which shows scripted accounts."""
-    return activity.busiest_spans(_log(spark, base_dir), 60)
+    return activity.busiest_spans(_log(spark, base_dir), 60, tasks_for(rating_log(spark, base_dir)))
 
 
 BUSIEST_HOUR_PER_RATER_SQL = with_ctes(LOG_CTE, """

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ratelab import session
-from ratelab.operators import ratings as R, stats
+from ratelab.operators import activity, ratings as R, stats
 from ratelab.plans import graph, profiles, ratings
 
 
@@ -80,12 +80,12 @@ def test_no_job_plans_a_cross_product(spark, base):
 
 
 def test_long_logs_are_dealt_among_more_tasks(spark, monkeypatch):
-    """Made-up log of 1,000 rows, 10 to a task: ids and days of users are dealt that way."""
+    """Made-up log of 1,000 rows, 10 to a task: ids, days of users and days of raters are all dealt that way."""
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     log = spark.range(1000).selectExpr("id as rating_id", "id % 7 as from_user_id", "id % 11 as to_user_id",
                                        "cast(id % 10 as int) as rating", "timestamp_seconds(id * 500) as rated_at")
     once = R.dedupe_log(log)
     assert "hashpartitioning(rating_id" in plan_text(once) and once.rdd.getNumPartitions() == 100
-    for job, keys in ((stats.daily_activity, "rated_date"),):
+    for job, keys in ((stats.daily_activity, "rated_date"), (activity.busiest_spans, "from_user_id")):
         dealt = [x for x in plan_text(job(once, tasks=90)).splitlines() if f"hashpartitioning({keys}" in x and ", 90)" in x]
         assert dealt, job
