@@ -173,13 +173,15 @@ def described_texts(docs: DataFrame, percent: int, length: int = SHINGLE) -> Dat
         texts, blocks.shared_keys(sent), common,
         "block long, text_key long, size long, firsts array<struct<shingle: long, place: int>>")
     # Copies of a text count once, or each would be compared with all the others.
-    first = cut_lineage(held.select("block", "text_key", "size", F.inline("firsts")).groupBy("text_key", "shingle").agg(
-        *(F.min(name).alias(name) for name in ("block", "size", "place"))))
-    other = first.select(F.col("shingle").alias("s"), F.col("text_key").alias("k"), F.col("size").alias("n"),
-                         F.col("place").alias("p"))
+    # All this stays one query, so that the texts are shuffled once.  Both sides of
+    # the join take the same struct, so the comparison with other blocks also runs once.
+    first = held.select("block", "text_key", "size", F.inline("firsts")).groupBy("text_key", "shingle").agg(
+        F.min(F.struct("block", "size", "place")).alias("at"))
+    other = first.select(F.col("shingle").alias("s"), F.col("text_key").alias("k"), F.col("at").alias("o"))
     close = first.join(other, (F.col("shingle") == F.col("s")) & (F.col("text_key") != F.col("k"))
-                       & _reach(F.col("size"), F.col("n"), F.col("place"), F.col("p"), percent), "left_semi")
-    close = close.groupBy("text_key").agg(F.min("block").alias("block"))
+                       & _reach(F.col("at.size"), F.col("o.size"), F.col("at.place"), F.col("o.place"), percent),
+                       "left_semi")
+    close = close.groupBy("text_key").agg(F.min("at.block").alias("block"))
     return blocks.per_block_with(texts, close, describe, TEXT_SCHEMA)
 
 
