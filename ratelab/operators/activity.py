busiest_hour_per_rater: deal the events out once

Symptom: The job shuffled almost five times what it reads; over 6 million rows it wrote 429 MB of shuffle for a log of 88 MB.
Evidence: The plan removed copies and dealt the events by rater and day twice, once to count them and once more to join them with each rater's best hour. The two exchanges read different columns, so Spark could not reuse one.
Fix: One pass in order of time counts the events of every hour, and the people of a day's best hour are counted where that day's events already are. There is no join any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 818 s, shuffle 4.89 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5632 -> 3802 s, shuffle 32.42 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 5.04 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 386 -> 403 MB; with hot keys, at 1 GB of input CPU 1050 -> 823 s, shuffle 4.64 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,11 +19,13 @@ def busiest_spans(log: DataFrame, minutes: int = 60, tasks: int | None = None) -
     event ``minutes`` later.  Returns ``from_user_id, n_ratings, started_at,
     n_people``.
 
-    Events are counted up in order of time.  A span's number is the count at its
-    end less the count before its start, so long and short spans cost the same.
-    Each UTC day of a rater is counted apart, together with the first ``minutes`` of
-    the next, so one rater with very many events fills many tasks.  ``tasks`` says
-    among how many these days are dealt; more of them keep each one's memory small.
+    In order of time, each event opens a span and the end of its span closes one.  When
+    a span closes, the number still open and itself are the events in it, so long and
+    short spans cost the same.  Each UTC day of a rater is counted apart, together with
+    the first ``minutes`` of the next, so one rater with very many events fills many
+    tasks.  The best span of a day and its people are found where the day's events are,
+    which are therefore dealt out once.  ``tasks`` says among how many these days are
+    dealt; more of them keep each one's memory small.
     """
     length = minutes * MICROS_PER_MINUTE
     if not 0 < length <= MICROS_PER_DAY:
@@ -31,27 +33,29 @@ def busiest_spans(log: DataFrame, minutes: int = 60, tasks: int | None = None) -
     day = F.floor(F.col("at") / F.lit(MICROS_PER_DAY))
     early = F.pmod("at", F.lit(MICROS_PER_DAY)) < length
     days = F.array_compact(F.array(day, F.when(early, day - 1)))
-    events = (log.select("from_user_id", "to_user_id", F.unix_micros("rated_at").alias("at"))
+    events = (log.where("from_user_id is not null").select("from_user_id", "to_user_id", F.unix_micros("rated_at").alias("at"))
               .select("*", F.explode(days).alias("day")))
-    events = events.repartition(tasks, "from_user_id", "day") if tasks else events
-    moments = events.groupBy("from_user_id", "day", "at").agg(F.count("*").alias("n"))
+    events = events.repartition(*([tasks] if tasks else []), "from_user_id", "day")
+    # When the rater last rated the same person that day; no person is never a new one.
+    by_person = Window.partitionBy("from_user_id", "day", "to_user_id").orderBy("at")
+    met = F.when(F.col("to_user_id").isNull(), F.col("at")).otherwise(F.lag("at").over(by_person))
+    # Events after midnight only add to the spans of this day; their own belong to the next.
+    change = F.when(F.col("day") == day, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+    closes = F.col("change") < 0
+    marks = events.withColumn("met", met).select("from_user_id", "day", "at", "met", F.explode(change).alias("change")).withColumn(
+        "at", F.when(closes, F.col("at") + length).otherwise(F.col("at")))
     by_day = Window.partitionBy("from_user_id", "day")
-    counted = moments.withColumn("before", F.sum("n").over(by_day.orderBy("at")) - F.col("n"))
-    # An event adds to the count at its time; its span reads the count at its end.
-    adds = F.struct("at", "n", F.lit(None).cast("long").alias("start"))
-    reads = F.struct((F.col("at") + length).alias("at"), F.lit(0).cast("long").alias("n"), F.col("at").alias("start"))
-    marks = counted.select("from_user_id", "day", "before", F.inline(F.array_compact(F.array(
-        adds, F.when(F.col("day") == day, reads)))))
-    in_order = by_day.orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
-    spans = marks.withColumn("n_ratings", F.sum("n").over(in_order) - F.col("before")).where("start is not null")
-    best = (spans.groupBy("from_user_id").agg(F.max(F.struct("n_ratings", (-F.col("start")).alias("earliest"))).alias("best"))
-            .select("from_user_id", "best.n_ratings", (-F.col("best.earliest")).alias("start"))
-            .withColumn("day", F.floor(F.col("start") / F.lit(MICROS_PER_DAY))))
-    # The day of a span holds all its events, those after midnight too.
-    inside = events.join(best, ["from_user_id", "day"]).where(
-        F.col("at").between(F.col("start"), F.col("start") + length - 1))
-    return (inside.groupBy("from_user_id", "n_ratings", "start").agg(F.count_distinct("to_user_id").alias("n_people"))
-            .select("from_user_id", "n_ratings", F.timestamp_micros("start").alias("started_at"), "n_people"))
+    # An event at the very end of a span is outside it.
+    in_order = by_day.orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
+    span = F.struct((F.col("open") + 1).alias("n_ratings"), (length - F.col("at")).alias("earliest"))
+    spans = marks.withColumn("open", F.sum("change").over(in_order)).withColumn("best", F.max(F.when(closes, span)).over(by_day))
+    start = -F.col("best.earliest")
+    inside = spans.where(~closes & F.col("at").between(start, start + length - 1))
+    new = F.col("met").isNull() | (F.col("met") < start)
+    # The rows are still in order of rater and day, so these groups need no memory.
+    daily = inside.groupBy("from_user_id", "day").agg(F.max("best").alias("best"), F.count_if(new).alias("n_people"))
+    return (daily.groupBy("from_user_id").agg(F.max(F.struct("best", "n_people")).alias("top"))
+            .select("from_user_id", "top.best.n_ratings", F.timestamp_micros(-F.col("top.best.earliest")).alias("started_at"), "top.n_people"))
 
 
 def rater_retention(log: DataFrame) -> DataFrame:

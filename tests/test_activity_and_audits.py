@@ -50,6 +50,14 @@ def test_busiest_spans_equal_brute_force(spark):
     assert set(map(tuple, activity.busiest_spans(frame).collect())) == want
 
 
+def test_busiest_spans_with_missing_and_repeated_values(spark):
+    """Made-up events without rater, time or person: only those without a person count."""
+    at = lambda minute: dt.datetime(2026, 1, 1, 12, minute)
+    rows = [(None, 1, at(0)), (None, 1, at(1)), (1, 5, None), (2, 5, None), (2, None, at(3)), (2, 6, at(3)), (2, 6, at(3)), (3, None, at(9))]
+    got = activity.busiest_spans(spark.createDataFrame(rows, EVENTS))
+    assert sorted(map(tuple, got.collect())) == [(2, 3, at(3), 1), (3, 1, at(9), 0)]
+
+
 def test_retention_counts_silent_months_and_returns(spark):
     on = lambda *day: dt.datetime(*day, 12)
     rows = [(1, 2, on(2025, 11, 3)), (1, 3, on(2026, 2, 1)), (2, 3, on(2025, 11, 30)), (3, 3, on(2026, 1, 9)), (1, 2, on(2025, 11, 3))]

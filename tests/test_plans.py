@@ -89,3 +89,9 @@ def test_long_logs_are_dealt_among_more_tasks(spark, monkeypatch):
     for job, keys in ((stats.daily_activity, "rated_date"), (activity.busiest_spans, "from_user_id")):
         dealt = [x for x in plan_text(job(once, tasks=90)).splitlines() if f"hashpartitioning({keys}" in x and ", 90)" in x]
         assert dealt, job
+
+
+def test_busiest_spans_deal_the_events_once(spark, base):
+    """One exchange finds the copies, one brings the days of a rater together, one the best spans."""
+    text = plan_text(ratings.busiest_hour_per_rater(spark, base))
+    assert text.count("Exchange hashpartitioning") == 3 and "Join" not in text
