@@ -244,7 +244,8 @@ FROM (SELECT {" OR ".join(f"{c} NOT IN (SELECT user_id FROM profiles)" for c in
 def publish_ratings_dataset(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Whole export job: ratings and gender files with new user numbers, and who got which."""
     work = work_dir or scratch_dir(spark, "published")
-    published = cut_lineage(publishing.publishable_ratings(R.current_ratings(rating_log(spark, base_dir))))
+    current = R.current_ratings(rating_log(spark, base_dir), ["rating"])
+    published = cut_lineage(publishing.publishable_ratings(current))
     users = cut_lineage(publishing.numbered_users(published, _t(spark, base_dir, "profile_genders")))
     publishing.publish_ratings(published, users, work)
     return users

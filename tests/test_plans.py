@@ -95,3 +95,11 @@ def test_busiest_spans_deal_the_events_once(spark, base):
     """One exchange finds the copies, one brings the days of a rater together, one the best spans."""
     text = plan_text(ratings.busiest_hour_per_rater(spark, base))
     assert text.count("Exchange hashpartitioning") == 3 and "Join" not in text
+
+
+def test_publishing_shuffles_scores_without_times(spark, base, workdir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(profiles, "cut_lineage", lambda df: kept.append(df) or session.cut_lineage(df))
+    profiles.publish_ratings_dataset(spark, base, f"{workdir}/published")
+    assert kept[0].columns == ["from_user_id", "to_user_id", "rating"]
+    assert "partial_max_by(struct(rating, rating#" in plan_text(kept[0])

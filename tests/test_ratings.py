@@ -45,6 +45,15 @@ def test_current_ratings_rules(spark):
     assert rows(cur) == [(10, 20, 3, 2), (20, 10, 2, 6), (40, 10, 0, 8), (40, 20, 6, 9)]
 
 
+def test_current_ratings_with_fewer_columns(spark):
+    """Made-up events without a time, rater or person count as they do with all columns."""
+    log = log_df(spark, ODD_LOG + [(11, 50, 10, 4, None), (12, None, 10, 4, at(1)), (13, 50, None, 4, at(1)), (14, 60, 10, 2, None), (15, 60, 10, 3, at(0))])
+    scores = R.current_ratings(log, ["rating"])
+    assert scores.columns == ["from_user_id", "to_user_id", "rating"]
+    assert R.current_ratings(log).columns == list(R.CURRENT_COLUMNS)
+    assert rows(scores) == rows(R.current_ratings(log).select(*scores.columns)) and scores.count() == 6
+
+
 def test_binarize_and_accepts(spark):
     cur = R.current_ratings(log_df(spark, ODD_LOG))
     assert rows(R.binarize_ratings(cur)) == [(10, 20, 0), (20, 10, 0), (40, 10, 0), (40, 20, 1)]
